@@ -90,3 +90,37 @@ def require_rows(df: DataFrame, paths: Sequence[str] | str | None = None) -> Dat
         where = paths if isinstance(paths, str) else ",".join(paths or ["<input>"])
         raise EmptyInputError(f"No usable rows (empty input or wrong format): {where}")
     return df
+
+
+# --- reference SQL (DuckDB dialect) over the flight tables --------------------
+
+# Usable rows: the four required model inputs present.
+USABLE_PREDICATE_SQL = "DepTime IS NOT NULL AND DepDelay IS NOT NULL AND Origin IS NOT NULL AND TaxiOut IS NOT NULL"
+
+# Training rows: usable with a finite label.
+TRAINING_ROWS_SQL = f"SELECT * FROM flight_records WHERE {USABLE_PREDICATE_SQL} AND isfinite(ArrDelay)"
+
+# DepHour and DepMin from the HHMM text padded to four characters.
+DEP_HOUR_SQL = "TRY_CAST(substr(lpad(CAST(DepTime AS VARCHAR), 4, '0'), 1, 2) AS INTEGER)"
+DEP_MIN_SQL = "TRY_CAST(substr(lpad(CAST(DepTime AS VARCHAR), 4, '0'), 3, 2) AS INTEGER)"
+
+FILTER_REQUIRED_ROWS_SQL = f"SELECT * FROM flight_records WHERE {USABLE_PREDICATE_SQL}"
+
+FILTER_TRAINING_LABEL_SQL = TRAINING_ROWS_SQL
+
+DROP_LEAKAGE_COLUMNS_SQL = f"""
+SELECT Year, Month, DayofMonth, DayOfWeek, DepTime, CRSDepTime, CRSArrTime, UniqueCarrier, FlightNum,
+       TailNum, CRSElapsedTime, ArrDelay, DepDelay, Origin, Dest, Distance, TaxiOut, Cancelled,
+       CancellationCode, {DEP_HOUR_SQL} AS DepHour, {DEP_MIN_SQL} AS DepMin
+FROM ({TRAINING_ROWS_SQL})
+"""
+
+MODELLING_TABLE_SQL = f"""
+SELECT DepTime, {DEP_HOUR_SQL} AS DepHour, {DEP_MIN_SQL} AS DepMin, ArrDelay, Origin, DepDelay, TaxiOut
+FROM ({TRAINING_ROWS_SQL})
+"""
+
+SCORING_INPUT_TABLE_SQL = f"""
+SELECT *, {DEP_HOUR_SQL} AS DepHour, {DEP_MIN_SQL} AS DepMin
+FROM scoring_flights WHERE {USABLE_PREDICATE_SQL}
+"""

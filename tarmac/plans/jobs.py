@@ -422,3 +422,13 @@ def job_argument_validation(spark, root):
 
 def job_argument_resolution(spark, root):
     return job_args.job_argument_resolution(submissions(spark, root))
+
+
+def resume_batch_scoring(spark, root, name_prefix: str = "landing/2009/"):
+    """Landed files of 2009 scored by the default linear job in resumable chunks."""
+    from tarmac.plans.resumable import read_scored_files, score_files_resumably
+
+    run = _train(spark, root, LINEAR)
+    out_dir = work_dir(spark, "resumable-scoring")
+    score_files_resumably(landed_lines(spark, root), run, out_dir, name_prefix)
+    return read_scored_files(spark, out_dir)

@@ -38,7 +38,16 @@ from tarmac.operators.models import (
     param_text,
 )
 from tarmac.operators.ordering import global_row_number
-from tarmac.operators.prepare import modelling_table, usable, with_clock, with_complete_clock
+from tarmac.operators.prepare import (
+    DEP_HOUR_SQL,
+    DEP_MIN_SQL,
+    TRAINING_ROWS_SQL,
+    USABLE_PREDICATE_SQL,
+    modelling_table,
+    usable,
+    with_clock,
+    with_complete_clock,
+)
 from tarmac.plans.training import TrainingRun, fit_features
 from tarmac.schema import DEFAULT_SEED, LABEL, MODELLING_COLUMNS, PREDICTION, ROW_KEY
 
@@ -303,3 +312,62 @@ def calibration_by_decile(scored: DataFrame, bins: int = 10) -> DataFrame:
 def scored_validation_with_key(run: TrainingRun) -> DataFrame:
     """Scored validation rows: modelling columns, prediction and the row key."""
     return run.scored_validation().select(*MODELLING_COLUMNS, PREDICTION, ROW_KEY)
+
+
+# --- reference SQL (DuckDB dialect) -----------------------------------------
+
+_ORIGIN_RANKS_SQL = f"""
+SELECT Origin, COUNT(*) AS rows,
+       CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, Origin) - 1 AS DOUBLE) AS origin_index
+FROM ({TRAINING_ROWS_SQL}) GROUP BY Origin
+"""
+
+ORIGIN_STRING_INDEX_SQL = _ORIGIN_RANKS_SQL
+
+ORIGIN_ONE_HOT_SQL = f"""
+WITH r AS ({_ORIGIN_RANKS_SQL})
+SELECT s.Origin, CAST((SELECT COUNT(*) FROM r) AS INTEGER) AS width, CAST(r.origin_index AS INTEGER) AS slot
+FROM (SELECT DISTINCT Origin FROM scoring_flights WHERE {USABLE_PREDICATE_SQL}) s
+LEFT JOIN r ON s.Origin = r.Origin
+"""
+
+_TREE_ROWS_SQL = f"""
+SELECT *, {DEP_HOUR_SQL} AS DepHour, {DEP_MIN_SQL} AS DepMin FROM ({TRAINING_ROWS_SQL})
+WHERE {DEP_HOUR_SQL} IS NOT NULL AND {DEP_MIN_SQL} IS NOT NULL
+"""
+
+_TREE_SLOT_VALUES_SQL = f"""
+WITH t AS ({_TREE_ROWS_SQL}),
+r AS (SELECT Origin, CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, Origin) - 1 AS DOUBLE) AS origin_index
+      FROM t GROUP BY Origin),
+vals AS (
+  SELECT DISTINCT slot, value FROM (
+    SELECT 'DepHour' AS slot, CAST(DepHour AS DOUBLE) AS value FROM t
+    UNION ALL SELECT 'DepMin', CAST(DepMin AS DOUBLE) FROM t
+    UNION ALL SELECT 'origin_rank', origin_index FROM r
+    UNION ALL SELECT 'DepDelay', CAST(DepDelay AS DOUBLE) FROM t
+    UNION ALL SELECT 'TaxiOut', CAST(TaxiOut AS DOUBLE) FROM t)),
+cat AS (SELECT slot FROM vals GROUP BY slot
+        HAVING COUNT(*) <= (SELECT greatest(COUNT(DISTINCT Origin), 2) FROM t))
+SELECT slot, value FROM vals WHERE slot IN (SELECT slot FROM cat)
+"""
+
+VECTOR_INDEX_SLOTS_SQL = f"""
+SELECT slot, value,
+       CAST(ROW_NUMBER() OVER (PARTITION BY slot ORDER BY value <> 0, value) - 1 AS DOUBLE) AS code
+FROM ({_TREE_SLOT_VALUES_SQL})
+"""
+
+UNSEEN_SLOT_VALUES_IN_SCORING_SQL = f"""
+WITH known AS ({_TREE_SLOT_VALUES_SQL}),
+s AS (SELECT *, {DEP_HOUR_SQL} AS DepHour, {DEP_MIN_SQL} AS DepMin FROM scoring_flights
+      WHERE {USABLE_PREDICATE_SQL} AND {DEP_HOUR_SQL} IS NOT NULL AND {DEP_MIN_SQL} IS NOT NULL),
+v AS (SELECT 'DepHour' AS slot, CAST(DepHour AS DOUBLE) AS value FROM s
+      UNION ALL SELECT 'DepMin', CAST(DepMin AS DOUBLE) FROM s
+      UNION ALL SELECT 'DepDelay', CAST(DepDelay AS DOUBLE) FROM s
+      UNION ALL SELECT 'TaxiOut', CAST(TaxiOut AS DOUBLE) FROM s)
+SELECT slot, value, COUNT(*) AS rows FROM v
+WHERE slot IN (SELECT DISTINCT slot FROM known)
+  AND NOT EXISTS (SELECT 1 FROM known k WHERE k.slot = v.slot AND k.value = v.value)
+GROUP BY slot, value
+"""

@@ -15,7 +15,15 @@ from pyspark.sql.window import Window
 
 from tarmac.functions.columns import all_present, dep_hour, dep_minute, is_finite
 from tarmac.operators.metrics import regression_metrics
-from tarmac.operators.prepare import training_rows, usable, with_clock
+from tarmac.operators.prepare import (
+    DEP_HOUR_SQL,
+    DEP_MIN_SQL,
+    TRAINING_ROWS_SQL,
+    USABLE_PREDICATE_SQL,
+    training_rows,
+    usable,
+    with_clock,
+)
 from tarmac.schema import DELAY_CAUSES, FLIGHT_COLUMN_NAMES, LABEL, REQUIRED
 
 LATE_MINUTES = 15
@@ -287,3 +295,146 @@ def unseen_origins_in_scoring(flights: DataFrame, scoring: DataFrame) -> DataFra
 
 def usable_rows_with_clock(df: DataFrame) -> DataFrame:
     return with_clock(usable(df))
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------
+
+ORIGIN_DELAY_PROFILE_SQL = f"""
+SELECT Origin, COUNT(*) AS flights, AVG(ArrDelay) AS mean_arr_delay, AVG(DepDelay) AS mean_dep_delay,
+       AVG(TaxiOut) AS mean_taxi_out, AVG(CASE WHEN ArrDelay >= 15 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM ({TRAINING_ROWS_SQL}) GROUP BY Origin
+"""
+
+_NAIVE_METRICS_SELECT = """
+COUNT(*) AS rows,
+AVG((y - p) * (y - p)) AS mse,
+SQRT(AVG((y - p) * (y - p))) AS rmse,
+CASE WHEN SUM((y - m) * (y - m)) > 0 THEN 1 - SUM((y - p) * (y - p)) / SUM((y - m) * (y - m)) END AS r2,
+AVG(ABS(y - p)) AS mae,
+AVG((p - m) * (p - m)) AS explained_variance
+"""
+
+BASELINE_METRICS_BY_ORIGIN_SQL = f"""
+SELECT Origin, {_NAIVE_METRICS_SELECT}
+FROM (SELECT Origin, ArrDelay AS y, CAST(DepDelay AS DOUBLE) AS p,
+             AVG(ArrDelay) OVER (PARTITION BY Origin) AS m
+      FROM ({TRAINING_ROWS_SQL}))
+GROUP BY Origin
+"""
+
+REGRESSION_METRICS_BASELINE_SQL = f"""
+SELECT {_NAIVE_METRICS_SELECT}
+FROM (SELECT ArrDelay AS y, CAST(DepDelay AS DOUBLE) AS p, AVG(ArrDelay) OVER () AS m
+      FROM ({TRAINING_ROWS_SQL}))
+"""
+
+FILTER_LOSS_REPORT_SQL = f"""
+SELECT Year, Month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE DepTime IS NULL) AS no_dep_time,
+       COUNT(*) FILTER (WHERE DepDelay IS NULL) AS no_dep_delay,
+       COUNT(*) FILTER (WHERE Origin IS NULL) AS no_origin,
+       COUNT(*) FILTER (WHERE TaxiOut IS NULL) AS no_taxi_out,
+       COUNT(*) FILTER (WHERE {USABLE_PREDICATE_SQL}) AS usable,
+       COUNT(*) FILTER (WHERE {USABLE_PREDICATE_SQL} AND NOT coalesce(isfinite(ArrDelay), false)) AS no_label,
+       COUNT(*) FILTER (WHERE {USABLE_PREDICATE_SQL} AND coalesce(isfinite(ArrDelay), false)) AS training,
+       COUNT(*) FILTER (WHERE Cancelled) AS cancelled,
+       COUNT(*) FILTER (WHERE Diverted) AS diverted
+FROM flight_records GROUP BY Year, Month
+"""
+
+DUPLICATE_FLIGHT_ROWS_SQL = """
+SELECT *, COUNT(*) AS copies FROM flight_records GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+CLOCK_ANOMALIES_SQL = """
+SELECT DepTime, kind, rows FROM (
+  SELECT DepTime, COUNT(*) AS rows,
+         CASE WHEN DepTime < 0 THEN 'negative' WHEN DepTime = 0 THEN 'zero'
+              WHEN DepTime = 2400 THEN 'midnight' WHEN DepTime >= 10000 THEN 'too_long'
+              WHEN DepTime > 2400 THEN 'past_midnight' WHEN DepTime % 100 > 59 THEN 'bad_minute' END AS kind
+  FROM flight_records WHERE DepTime IS NOT NULL GROUP BY DepTime)
+WHERE kind IS NOT NULL
+"""
+
+DEP_HOUR_MINUTE_SQL = f"""
+SELECT DepTime, {DEP_HOUR_SQL} AS dep_hour, {DEP_MIN_SQL} AS dep_minute, COUNT(*) AS rows
+FROM flight_records WHERE DepTime IS NOT NULL GROUP BY DepTime
+"""
+
+DISTINCT_ORIGINS_SQL = f"""
+SELECT COUNT(DISTINCT Origin) AS origins, COUNT(*) AS training_rows FROM ({TRAINING_ROWS_SQL})
+"""
+
+TOP_DELAYED_ORIGINS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY mean_arr_delay DESC, Origin) AS INTEGER) AS rank,
+       Origin, flights, mean_arr_delay
+FROM (SELECT Origin, COUNT(*) AS flights, AVG(ArrDelay) AS mean_arr_delay
+      FROM ({TRAINING_ROWS_SQL}) GROUP BY Origin HAVING COUNT(*) >= 100)
+QUALIFY rank <= 10
+"""
+
+ROUTE_DELAY_TOP_PAIRS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY mean_arr_delay DESC, Origin, Dest) AS INTEGER) AS rank,
+       Origin, Dest, flights, mean_arr_delay
+FROM (SELECT Origin, Dest, COUNT(*) AS flights, AVG(ArrDelay) AS mean_arr_delay
+      FROM ({TRAINING_ROWS_SQL}) WHERE Dest IS NOT NULL GROUP BY Origin, Dest HAVING COUNT(*) >= 50)
+QUALIFY rank <= 20
+"""
+
+CARRIER_MONTH_DELAY_ROLLUP_SQL = f"""
+SELECT CAST(3 - GROUPING(UniqueCarrier) - GROUPING(Year) - GROUPING(Month) AS INTEGER) AS level,
+       UniqueCarrier, Year, Month, COUNT(*) AS flights, AVG(ArrDelay) AS mean_arr_delay,
+       MAX(ArrDelay) AS max_arr_delay
+FROM ({TRAINING_ROWS_SQL}) GROUP BY ROLLUP (UniqueCarrier, Year, Month)
+"""
+
+CARRIER_ORIGIN_CUBE_SQL = f"""
+SELECT GROUPING(UniqueCarrier) = 0 AS carrier_grouped, GROUPING(Origin) = 0 AS origin_grouped,
+       UniqueCarrier, Origin, COUNT(*) AS flights, AVG(ArrDelay) AS mean_arr_delay
+FROM ({TRAINING_ROWS_SQL}) GROUP BY CUBE (UniqueCarrier, Origin)
+"""
+
+DELAY_CAUSE_SHARES_SQL = """
+SELECT UniqueCarrier, flights, total AS total_minutes,
+       c / NULLIF(total, 0) AS carrier_share, w / NULLIF(total, 0) AS weather_share,
+       n / NULLIF(total, 0) AS nas_share, s / NULLIF(total, 0) AS security_share,
+       l / NULLIF(total, 0) AS late_aircraft_share
+FROM (SELECT UniqueCarrier, COUNT(*) AS flights,
+             CAST(SUM(CarrierDelay) AS DOUBLE) AS c, CAST(SUM(WeatherDelay) AS DOUBLE) AS w,
+             CAST(SUM(NASDelay) AS DOUBLE) AS n, CAST(SUM(SecurityDelay) AS DOUBLE) AS s,
+             CAST(SUM(LateAircraftDelay) AS DOUBLE) AS l,
+             CAST(SUM(CarrierDelay) + SUM(WeatherDelay) + SUM(NASDelay) + SUM(SecurityDelay)
+                  + SUM(LateAircraftDelay) AS BIGINT) AS total
+      FROM flight_records
+      WHERE CarrierDelay IS NOT NULL AND WeatherDelay IS NOT NULL AND NASDelay IS NOT NULL
+        AND SecurityDelay IS NOT NULL AND LateAircraftDelay IS NOT NULL
+      GROUP BY UniqueCarrier)
+"""
+
+CANCELLATION_RATES_BY_ORIGIN_MONTH_SQL = """
+SELECT Origin, Year, Month, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE Cancelled) AS cancelled,
+       COUNT(*) FILTER (WHERE Diverted) AS diverted,
+       COUNT(*) FILTER (WHERE Cancelled IS NULL) AS unknown_flag,
+       COUNT(*) FILTER (WHERE Cancelled) / COUNT(*) AS cancel_rate
+FROM flight_records GROUP BY Origin, Year, Month
+"""
+
+DELAY_BY_WEEKDAY_HOUR_SQL = f"""
+SELECT DayOfWeek, {DEP_HOUR_SQL} AS DepHour, COUNT(*) AS flights, AVG(ArrDelay) AS mean_arr_delay,
+       AVG(CASE WHEN ArrDelay >= 15 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM ({TRAINING_ROWS_SQL}) GROUP BY ALL
+"""
+
+TAXI_OUT_BY_ORIGIN_HOUR_SQL = f"""
+SELECT Origin, {DEP_HOUR_SQL} AS DepHour, COUNT(*) AS flights, AVG(TaxiOut) AS mean_taxi_out,
+       MAX(TaxiOut) AS max_taxi_out
+FROM ({TRAINING_ROWS_SQL}) GROUP BY ALL
+"""
+
+UNSEEN_ORIGINS_IN_SCORING_SQL = f"""
+SELECT Origin, COUNT(*) AS rows FROM scoring_flights s
+WHERE {USABLE_PREDICATE_SQL}
+  AND NOT EXISTS (SELECT 1 FROM ({TRAINING_ROWS_SQL}) t WHERE t.Origin = s.Origin)
+GROUP BY Origin
+"""
