@@ -7,11 +7,14 @@ over many partitions), counts rows per partition (one small row per
 partition), turns the counts into offsets, and numbers rows inside each
 partition. Only the per-partition counts are broadcast, and their size is the
 partition count, not the data size.
+
+The range-partitioned rows are checkpointed to the session's checkpoint
+folder: range boundaries come from sampling, so the counting pass and the
+numbering pass must read the very same partitions, also after a lost executor.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,12 +22,23 @@ from pyspark.sql.window import Window
 _PID = "_pid"
 
 
-def global_row_number(df: DataFrame, order: list[str], tie: str, name: str = "row_number", partitions: int | None = None) -> tuple[DataFrame, int]:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, its lineage cut.
+
+    Only a local-mode session without a checkpoint folder gets a temporary one.
+    """
+    from tarmac.sources.sinks import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def global_row_number(
+    df: DataFrame, order: list[str], tie: str, name: str = "row_number", partitions: int | None = None
+) -> tuple[DataFrame, int]:
     """``df`` with a 0-based ``name`` column numbering rows by ``order`` then ``tie``, and the row count.
 
     ``tie`` must be unique per row so the numbering is exact and repeatable.
-    The ranged input is persisted while numbering; call ``unpersist`` on the
-    result's source when done if memory matters.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -33,8 +47,8 @@ def global_row_number(df: DataFrame, order: list[str], tie: str, name: str = "ro
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    ranged = checkpointed(ranged)
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PID,

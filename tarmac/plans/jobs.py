@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import is_finite
 from tarmac.operators import prepare
+from tarmac.operators.features import ORIGIN_INDEX
 from tarmac.operators.models import BOOSTED_TREES, DECISION_TREE, LINEAR, RANDOM_FOREST
 from tarmac.plans import job_args, landed, modelling, reports
 from tarmac.plans.sql import ORIGIN_SUMMARY_SQL, sql_over_scored
@@ -51,6 +52,19 @@ def _train(spark: SparkSession, root: str, family=LINEAR, **kw) -> TrainingRun:
     )
 
 
+def _with_run(spark: SparkSession, root: str, family, use, **kw) -> DataFrame:
+    """Trains, builds the result from the run, and frees the run's cached rows.
+
+    Results are lazy; the rows they read are keyed and the fitted state is
+    fixed, so after the cache is freed they recompute to the same values.
+    """
+    run = _train(spark, root, family, **kw)
+    try:
+        return use(run)
+    finally:
+        run.release()
+
+
 # --- preparation -----------------------------------------------------------
 
 
@@ -252,33 +266,32 @@ def boosted_trees_fit(spark, root):
 
 
 def train_evaluate_linear(spark, root):
-    return _train(spark, root, LINEAR).summary()
+    return _with_run(spark, root, LINEAR, TrainingRun.summary)
 
 
 def train_evaluate_decision_tree(spark, root):
-    return _train(spark, root, DECISION_TREE).summary()
+    return _with_run(spark, root, DECISION_TREE, TrainingRun.summary)
 
 
 def train_evaluate_random_forest(spark, root):
-    return _train(spark, root, RANDOM_FOREST).summary()
+    return _with_run(spark, root, RANDOM_FOREST, TrainingRun.summary)
 
 
 def train_evaluate_boosted_trees(spark, root):
-    return _train(spark, root, BOOSTED_TREES).summary()
+    return _with_run(spark, root, BOOSTED_TREES, TrainingRun.summary)
 
 
 def family_comparison(spark, root):
     """All four families tuned on the same keyed split, side by side."""
     out = None
     for fam in (LINEAR, DECISION_TREE, RANDOM_FOREST, BOOSTED_TREES):
-        summary = _train(spark, root, fam).summary().drop("train_rows")
+        summary = _with_run(spark, root, fam, TrainingRun.summary).drop("train_rows")
         out = summary if out is None else out.unionByName(summary)
     return out
 
 
 def sampled_training_run(spark, root, fraction: float = 0.25):
-    run = _train(spark, root, LINEAR, sample_fraction=fraction)
-    s = run.summary()
+    s = _with_run(spark, root, LINEAR, TrainingRun.summary, sample_fraction=fraction)
     return s.select(
         "family",
         (F.col("train_rows") + F.col("validation_rows")).alias("sample_rows"),
@@ -288,47 +301,47 @@ def sampled_training_run(spark, root, fraction: float = 0.25):
 
 
 def cross_validate_linear_grid(spark, root):
-    return modelling.linear_grid_scores(_train(spark, root, LINEAR))
+    return _with_run(spark, root, LINEAR, modelling.linear_grid_scores)
 
 
 def cross_validate_tree_grids(spark, root):
     out = None
     for fam in (DECISION_TREE, RANDOM_FOREST, BOOSTED_TREES):
-        scores = modelling.candidate_scores(_train(spark, root, fam))
+        scores = _with_run(spark, root, fam, modelling.candidate_scores)
         out = scores if out is None else out.unionByName(scores)
     return out
 
 
 def best_model_params(spark, root):
-    return modelling.best_model_params(_train(spark, root, LINEAR))
+    return _with_run(spark, root, LINEAR, modelling.best_model_params)
 
 
 def score_validation_rows(spark, root):
-    return _train(spark, root, LINEAR).scored_validation_rows()
+    return _with_run(spark, root, LINEAR, TrainingRun.scored_validation_rows)
 
 
 def preview_scored_rows(spark, root, n: int = 20):
-    return _train(spark, root, LINEAR).scored_validation_rows().limit(n)
+    return _with_run(spark, root, LINEAR, lambda run: run.scored_validation_rows().limit(n))
 
 
 def residual_outliers(spark, root):
-    return modelling.residual_outliers(_train(spark, root, LINEAR).scored_validation_rows())
+    return _with_run(spark, root, LINEAR, lambda run: modelling.residual_outliers(run.scored_validation_rows()))
 
 
 def validation_error_by_origin(spark, root):
-    return modelling.validation_error_by(_train(spark, root, LINEAR).scored_validation_rows(), "Origin")
+    return _with_run(spark, root, LINEAR, lambda run: modelling.validation_error_by(run.scored_validation_rows(), "Origin"))
 
 
 def validation_error_by_hour(spark, root):
-    return modelling.validation_error_by(_train(spark, root, LINEAR).scored_validation_rows(), "DepHour")
+    return _with_run(spark, root, LINEAR, lambda run: modelling.validation_error_by(run.scored_validation_rows(), "DepHour"))
 
 
 def calibration_by_decile(spark, root):
-    return modelling.calibration_by_decile(modelling.scored_validation_with_key(_train(spark, root, LINEAR)))
+    return _with_run(spark, root, LINEAR, lambda run: modelling.calibration_by_decile(modelling.scored_validation_with_key(run)))
 
 
 def sql_over_scored_validation(spark, root, statement: str = ORIGIN_SUMMARY_SQL):
-    return sql_over_scored(_train(spark, root, LINEAR).scored_validation_rows(), statement)
+    return _with_run(spark, root, LINEAR, lambda run: sql_over_scored(run.scored_validation_rows(), statement))
 
 
 # --- scoring new flights ----------------------------------------------------
@@ -336,20 +349,25 @@ def sql_over_scored_validation(spark, root, statement: str = ORIGIN_SUMMARY_SQL)
 
 def batch_predict_flights(spark, root):
     """New flights scored by the tuned decision-tree family, unseen values included."""
-    run = _train(spark, root, DECISION_TREE)
-    scored = run.score(scoring_flights(spark, root), table_path(root, "scoring_flights"))
-    return scored.select(
-        "Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin",
-        "DepTime", "DepDelay", "TaxiOut", PREDICTION,
-    )
+    def use(run: TrainingRun) -> DataFrame:
+        scored = run.score(scoring_flights(spark, root), table_path(root, "scoring_flights"))
+        return scored.select(
+            "Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin",
+            "DepTime", "DepDelay", "TaxiOut", PREDICTION,
+        )
+
+    return _with_run(spark, root, DECISION_TREE, use)
 
 
 def _score_and_write(spark, root) -> tuple[DataFrame, str]:
-    run = _train(spark, root, LINEAR)
-    scored = run.score(scoring_flights(spark, root), table_path(root, "scoring_flights"))
     path = work_dir(spark, "predictions")
-    write_predictions_csv(scored, path)
-    return scored, path
+
+    def use(run: TrainingRun) -> DataFrame:
+        scored = run.score(scoring_flights(spark, root), table_path(root, "scoring_flights"))
+        write_predictions_csv(scored, path)
+        return scored
+
+    return _with_run(spark, root, LINEAR, use), path
 
 
 def train_and_score_flights(spark, root):
@@ -369,18 +387,20 @@ def predictions_csv_export(spark, root):
 
 def scored_vs_actual_monitoring(spark, root):
     """Month by month: predictions for new flights against their actual delays once known."""
-    run = _train(spark, root, LINEAR)
-    rows = prepare.scoring_input(scoring_flights(spark, root))
-    featured = run.feature_model.transform(rows)
-    scored = run.model.transform(featured)
-    known = scored.where(is_finite("ArrDelay"))
-    err = F.col(PREDICTION) - F.col("ArrDelay")
-    return known.groupBy("Year", "Month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.avg(err).alias("bias"),
-        F.count(F.when(F.col("Origin_n") >= F.lit(float(run.origins)), F.lit(1))).alias("unseen_origin_rows"),
-    )
+    def use(run: TrainingRun) -> DataFrame:
+        rows = prepare.scoring_input(scoring_flights(spark, root))
+        scored = run.model.transform(run.feature_model.transform(rows))
+        known = scored.where(is_finite("ArrDelay"))
+        err = F.col(PREDICTION) - F.col("ArrDelay")
+        unseen = F.col(ORIGIN_INDEX) >= F.lit(float(run.origins))
+        return known.groupBy("Year", "Month").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(F.abs(err)).alias("mae"),
+            F.avg(err).alias("bias"),
+            F.count(F.when(unseen, F.lit(1))).alias("unseen_origin_rows"),
+        )
+
+    return _with_run(spark, root, LINEAR, use)
 
 
 # --- landed files -----------------------------------------------------------
@@ -409,8 +429,11 @@ def train_evaluate_from_landed_files(spark, root):
     lines = landed_lines(spark, root)
     landed.require_training_lines(lines)
     run = train_evaluate(landed.landed_flights(lines), LINEAR, paths=table_path(root, "flight_csv_lines"))
-    write_metrics_text(run.metrics(), work_dir(spark, "metrics"))
-    return run.summary()
+    try:
+        write_metrics_text(run.metrics(), work_dir(spark, "metrics"))
+        return run.summary()
+    finally:
+        run.release()
 
 
 # --- job submissions --------------------------------------------------------
@@ -428,7 +451,10 @@ def resume_batch_scoring(spark, root, name_prefix: str = "landing/2009/"):
     """Landed files of 2009 scored by the default linear job in resumable chunks."""
     from tarmac.plans.resumable import read_scored_files, score_files_resumably
 
-    run = _train(spark, root, LINEAR)
     out_dir = work_dir(spark, "resumable-scoring")
-    score_files_resumably(landed_lines(spark, root), run, out_dir, name_prefix)
-    return read_scored_files(spark, out_dir)
+
+    def use(run: TrainingRun) -> DataFrame:
+        score_files_resumably(landed_lines(spark, root), run, out_dir, name_prefix)
+        return read_scored_files(spark, out_dir)
+
+    return _with_run(spark, root, LINEAR, use)

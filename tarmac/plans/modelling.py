@@ -176,11 +176,18 @@ def features_tree_for_scoring(flights: DataFrame, scoring: DataFrame) -> DataFra
 
 
 def _fit_and_predict(flights: DataFrame, family: ModelFamily, make_estimator) -> DataFrame:
+    """Fits on all of the family's rows and predicts them.
+
+    The rows are cached only while fitting; the returned predictions recompute
+    them from the scan (same keyed partitioning) with the fitted state.
+    """
     rows = spread(family_rows(flights, family)).persist(StorageLevel.MEMORY_AND_DISK)
-    k, fmodel = fit_features(rows, family)
-    featured = fmodel.transform(rows)
-    model = make_estimator(k).fit(featured)
-    return model.transform(featured).select(*FIT_OUTPUT, PREDICTION)
+    try:
+        k, fmodel = fit_features(rows, family)
+        model = make_estimator(k).fit(fmodel.transform(rows))
+    finally:
+        rows.unpersist()
+    return model.transform(fmodel.transform(rows)).select(*FIT_OUTPUT, PREDICTION)
 
 
 def least_squares_linear_fit(flights: DataFrame) -> DataFrame:

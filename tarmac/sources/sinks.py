@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tarmac.operators.metrics import METRIC_LINE_NAMES, METRIC_NAMES
 from tarmac.schema import DEP_HOUR, DEP_MIN, FLIGHT_COLUMNS, PREDICTION
@@ -68,38 +69,37 @@ def read_metrics_text(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_order"), F.col("value").alias("line")
     )
     parts = F.split(F.col("line"), " = ", 2)
-    numbered = lines.select(
-        F.row_number().over(_single_order()).cast("int").alias("position"),
+    # A five-line file is one partition; its line order is the id order.
+    return lines.select(
+        F.row_number().over(Window.orderBy("_order")).cast("int").alias("position"),
         parts[0].alias("name"),
         parts[1].try_cast("double").alias("value"),
         "line",
     )
-    return numbered
 
 
-def _single_order():
-    from pyspark.sql.window import Window
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
 
-    # A five-line file has one partition; its line order is the id order.
-    return Window.orderBy("_order")
-
-
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder for job outputs under the session's checkpoint folder.
-
-    The cluster's shared folder is read from ``spark.checkpoint.dir`` (or the
-    context's checkpoint folder). Only a local-mode session without one gets a
-    fresh local temporary folder, set as its checkpoint folder.
+    Read from the context's checkpoint folder or ``spark.checkpoint.dir``. Only
+    a local-mode session without one gets a fresh local temporary folder, set as
+    its checkpoint folder; a cluster session without one is an error.
     """
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get()
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="tarmac-")
-        spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    sc.setCheckpointDir(base)
+    return sc._jsc.sc().getCheckpointDir().get()
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder for job outputs under the session's checkpoint folder."""
+    return os.path.join(ensure_checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
