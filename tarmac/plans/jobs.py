@@ -262,6 +262,14 @@ def boosted_trees_fit(spark, root):
     return modelling.boosted_trees_fit(flight_records(spark, root))
 
 
+def feature_importances(spark, root):
+    return modelling.feature_importances(flight_records(spark, root))
+
+
+def scoring_drift_by_origin(spark, root):
+    return modelling.scoring_drift_by_origin(flight_records(spark, root), scoring_flights(spark, root))
+
+
 # --- tuned jobs -------------------------------------------------------------
 
 

@@ -44,6 +44,7 @@ from tarmac.operators.prepare import (
     TRAINING_ROWS_SQL,
     USABLE_PREDICATE_SQL,
     modelling_table,
+    training_rows,
     usable,
     with_clock,
     with_complete_clock,
@@ -250,6 +251,64 @@ def boosted_trees_fit(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     )
 
 
+def feature_importances(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """family, slot and importance of each feature slot in the three tree families.
+
+    Each family is fitted once on all its training rows with its single-fit
+    settings (a depth-5 tree with 32 bins; 35 trees of depth 9 with K bins; 15
+    boosting rounds of depth 5 with K bins). Importances sum to 1 per family.
+    """
+    spark = flights.sparkSession
+    fits = (
+        (DECISION_TREE, lambda k: DecisionTreeRegressor(featuresCol=FEATURES, labelCol=LABEL, maxDepth=5, maxBins=32, seed=seed)),
+        (RANDOM_FOREST, lambda k: RandomForestRegressor(featuresCol=FEATURES, labelCol=LABEL, numTrees=35, maxDepth=9,
+                                                       maxBins=at_least_two(k), featureSubsetStrategy="onethird", seed=seed)),
+        (BOOSTED_TREES, lambda k: GBTRegressor(featuresCol=FEATURES, labelCol=LABEL, maxIter=15, stepSize=0.3, maxDepth=5,
+                                               maxBins=at_least_two(k), seed=seed)),
+    )
+    rows = []
+    for family, make in fits:
+        data = spread(family_rows(flights, family)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            k, fmodel = fit_features(data, family)
+            model = make(k).fit(fmodel.transform(data))
+        finally:
+            data.unpersist()
+        for slot, value in zip(family.slot_names, model.featureImportances.toArray()):
+            rows.append((family.name, slot, float(value)))
+    return spark.createDataFrame(rows, "family string, slot string, importance double")
+
+
+def scoring_drift_by_origin(flights: DataFrame, scoring: DataFrame) -> DataFrame:
+    """Per origin: usable flights, mean departure delay and taxi-out in history and in new flights.
+
+    Both sides are aggregated to one row per origin before the full outer join,
+    so an airport present on one side only keeps its row with nulls on the other.
+    """
+    hist = training_rows(flights).groupBy("Origin").agg(
+        F.count(F.lit(1)).alias("history_flights"),
+        F.avg("DepDelay").alias("history_dep_delay"),
+        F.avg("TaxiOut").alias("history_taxi_out"),
+    )
+    new = usable(scoring).groupBy("Origin").agg(
+        F.count(F.lit(1)).alias("new_flights"),
+        F.avg("DepDelay").alias("new_dep_delay"),
+        F.avg("TaxiOut").alias("new_taxi_out"),
+    )
+    joined = hist.join(new, "Origin", "full_outer")
+    return joined.select(
+        "Origin",
+        F.coalesce("history_flights", F.lit(0)).alias("history_flights"),
+        F.coalesce("new_flights", F.lit(0)).alias("new_flights"),
+        "history_dep_delay",
+        "new_dep_delay",
+        (F.col("new_dep_delay") - F.col("history_dep_delay")).alias("dep_delay_shift"),
+        "history_taxi_out",
+        "new_taxi_out",
+        (F.col("new_taxi_out") - F.col("history_taxi_out")).alias("taxi_out_shift"),
+    )
+
+
 # --- tuning results ---------------------------------------------------------
 
 
@@ -378,3 +437,15 @@ WHERE slot IN (SELECT DISTINCT slot FROM known)
   AND NOT EXISTS (SELECT 1 FROM known k WHERE k.slot = v.slot AND k.value = v.value)
 GROUP BY slot, value
 """
+
+SCORING_DRIFT_BY_ORIGIN_SQL = f"""
+WITH h AS (SELECT Origin, COUNT(*) AS n, AVG(DepDelay) AS d, AVG(TaxiOut) AS t
+           FROM ({TRAINING_ROWS_SQL}) GROUP BY Origin),
+     s AS (SELECT Origin, COUNT(*) AS n, AVG(DepDelay) AS d, AVG(TaxiOut) AS t
+           FROM scoring_flights WHERE {USABLE_PREDICATE_SQL} GROUP BY Origin)
+SELECT COALESCE(h.Origin, s.Origin) AS Origin,
+       COALESCE(h.n, 0) AS history_flights, COALESCE(s.n, 0) AS new_flights,
+       h.d AS history_dep_delay, s.d AS new_dep_delay, s.d - h.d AS dep_delay_shift,
+       h.t AS history_taxi_out, s.t AS new_taxi_out, s.t - h.t AS taxi_out_shift
+FROM h FULL OUTER JOIN s ON h.Origin = s.Origin
+"""

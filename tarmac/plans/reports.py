@@ -22,7 +22,6 @@ from tarmac.operators.prepare import (
     USABLE_PREDICATE_SQL,
     training_rows,
     usable,
-    with_clock,
 )
 from tarmac.schema import DELAY_CAUSES, FLIGHT_COLUMN_NAMES, LABEL, REQUIRED
 
@@ -309,10 +308,6 @@ def unseen_origins_in_scoring(flights: DataFrame, scoring: DataFrame) -> DataFra
     return counts.join(known, "Origin", "left_anti")
 
 
-def usable_rows_with_clock(df: DataFrame) -> DataFrame:
-    return with_clock(usable(df))
-
-
 # --- reference SQL (DuckDB dialect) ------------------------------------------
 
 ORIGIN_DELAY_PROFILE_SQL = f"""

@@ -19,7 +19,6 @@ and model-sized state come back.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -28,7 +27,6 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.features import features_array
 from tarmac.operators.metrics import regression_metrics
 from tarmac.operators.models import ModelFamily, family_by_name
 from tarmac.operators.prepare import (
@@ -38,7 +36,6 @@ from tarmac.operators.prepare import (
     with_complete_clock,
 )
 from tarmac.operators.randomness import (
-    FOLD,
     VALIDATION,
     check_fraction,
     sample_rows,
@@ -225,15 +222,3 @@ def fit_features(training: DataFrame, family: ModelFamily) -> tuple[int, Pipelin
     """K and the family's feature pipeline fitted on the given modelling rows."""
     k = int(training.agg(F.count_distinct("Origin")).first()[0])
     return k, family.features(k).fit(training)
-
-
-def feature_rows(training: DataFrame, family: ModelFamily) -> DataFrame:
-    """Training rows with the family's feature vector as ``array<double>``."""
-    rows = with_complete_clock(training) if family.needs_clock else training
-    _, model = fit_features(rows, family)
-    out = model.transform(rows)
-    return out.select("DepTime", "Origin", "DepDelay", "TaxiOut", "ArrDelay", features_array().alias("features"))
-
-
-def is_sampling(fraction: float) -> bool:
-    return fraction is not None and not math.isnan(fraction) and fraction > 0
