@@ -105,3 +105,20 @@ def test_resumable_scoring_equals_one_run(spark, sf001, lines, scratch):
         assert _same(a, b)
     finally:
         run.release()
+
+
+def test_counts_from_raw_csv_landing(spark, lines, scratch):
+    root = os.path.join(scratch, "landing")
+    by_file = {}
+    for r in lines.select("file_name", "line_no", "line").collect():
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, rows in by_file.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write("\n".join(text for _, text in sorted(rows)) + "\n")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    stream = streams.landing_text_stream(spark, root, "*/*/*.csv", 2)
+    streams.start_usable_counts_by_file(stream, out, ckpt, available_now=True).awaitTermination()
+    got = streams.read_usable_counts_by_file(spark, out).drop("landed_at")
+    assert _same(got, landed.usable_counts_by_file(lines))
