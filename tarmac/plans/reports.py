@@ -273,8 +273,8 @@ def taxi_out_by_origin_hour(flights: DataFrame) -> DataFrame:
     )
 
 
-def approx_delay_quantiles_by_origin(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median and 90th-percentile arrival delay per origin with rank error about 1/accuracy.
+def approx_delay_quantiles_by_origin(flights: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Median and 90th-percentile arrival delay per origin, rank error at most n/accuracy.
 
     ``percentile_approx`` keeps a bounded sketch per group and merges sketches
     across partitions, so a hot origin costs no more memory than a small one.
