@@ -23,7 +23,7 @@ def main(argv: list[str]) -> int:
     run = run_job(spark, settings)
     run.summary().show(truncate=False)
     if settings.prompt_sql:
-        scored = run.scored_validation_rows()
+        scored = run.validation_view()
         scored.show(20, truncate=False)
         for line in sys.stdin:
             if line.startswith(":q"):

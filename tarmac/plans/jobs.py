@@ -349,7 +349,7 @@ def calibration_by_decile(spark, root):
 
 
 def sql_over_scored_validation(spark, root, statement: str = ORIGIN_SUMMARY_SQL):
-    return _with_run(spark, root, LINEAR, lambda run: sql_over_scored(run.scored_validation_rows(), statement))
+    return _with_run(spark, root, LINEAR, lambda run: sql_over_scored(run.validation_view(), statement))
 
 
 # --- scoring new flights ----------------------------------------------------

@@ -36,6 +36,7 @@ from tarmac.operators.prepare import (
     with_complete_clock,
 )
 from tarmac.operators.randomness import (
+    FOLD,
     VALIDATION,
     check_fraction,
     sample_rows,
@@ -98,6 +99,11 @@ class TrainingRun:
         """Validation rows scored by the tuned model (all feature columns kept)."""
         return self.model.transform(self.validation())
 
+    def validation_view(self) -> DataFrame:
+        """Scored validation rows as exposed to SQL: modelling columns, the family's
+        feature columns (index, indicators or recoded slots, vectors) and ``prediction``."""
+        return self.scored_validation().drop(ROW_KEY, VALIDATION, FOLD)
+
     def scored_validation_rows(self) -> DataFrame:
         """Validation rows as the modelling columns plus ``prediction``."""
         return self.scored_validation().select(*MODELLING_COLUMNS, PREDICTION)
