@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import is_finite
-from tarmac.operators import prepare
+from tarmac.operators import prepare, randomness
 from tarmac.operators.features import ORIGIN_INDEX
 from tarmac.operators.models import BOOSTED_TREES, DECISION_TREE, LINEAR, RANDOM_FOREST
 from tarmac.plans import job_args, landed, modelling, reports
 from tarmac.plans.sql import ORIGIN_SUMMARY_SQL, sql_over_scored
 from tarmac.plans.training import TrainingRun, train_evaluate
-from tarmac.schema import FLIGHT_COLUMN_NAMES, PREDICTION
+from tarmac.schema import FLIGHT_COLUMN_NAMES, PREDICTION, ROW_KEY
 from tarmac.sources.flights import read_flights_parquet, read_table, table_path
 from tarmac.sources.sinks import (
     read_metrics_text,
@@ -83,34 +83,28 @@ def drop_leakage_columns(spark, root):
 
 
 def modelling_table(spark, root):
-    return prepare.modelling_table(flight_records(spark, root)).drop("_row_key")
+    return prepare.modelling_table(flight_records(spark, root)).drop(ROW_KEY)
 
 
 def scoring_input_table(spark, root):
     path = table_path(root, "scoring_flights")
     rows = prepare.scoring_input(scoring_flights(spark, root))
-    return prepare.require_rows(rows, path).drop("_row_key")
+    return prepare.require_rows(rows, path).drop(ROW_KEY)
 
 
 def sample_rows(spark, root, fraction: float = 0.25):
-    from tarmac.operators.randomness import sample_rows as draw
-
-    return draw(prepare.modelling_table(flight_records(spark, root)), fraction).drop("_row_key")
+    return randomness.sample_rows(prepare.modelling_table(flight_records(spark, root)), fraction).drop(ROW_KEY)
 
 
 def holdout_split(spark, root):
-    from tarmac.operators.randomness import with_holdout_flag
-
-    rows = with_holdout_flag(prepare.modelling_table(flight_records(spark, root)))
-    return rows.drop("_row_key")
+    rows = randomness.with_holdout_flag(prepare.modelling_table(flight_records(spark, root)))
+    return rows.drop(ROW_KEY)
 
 
 def cv_fold_assignment(spark, root):
-    from tarmac.operators.randomness import VALIDATION, with_folds, with_holdout_flag
-
-    rows = with_holdout_flag(prepare.modelling_table(flight_records(spark, root)))
-    fitting = rows.where(~F.col(VALIDATION)).drop(VALIDATION)
-    return with_folds(fitting).drop("_row_key")
+    rows = randomness.with_holdout_flag(prepare.modelling_table(flight_records(spark, root)))
+    fitting = rows.where(~F.col(randomness.VALIDATION)).drop(randomness.VALIDATION)
+    return randomness.with_folds(fitting).drop(ROW_KEY)
 
 
 # --- reports over history --------------------------------------------------
