@@ -75,3 +75,17 @@ def test_global_row_number_matches_brute_force(spark):
     assert total == 500
     assert [(v, k) for _, v, k in got] == [(v, k) for k, v in expected]
     assert [rn for rn, _, _ in got] == list(range(500))
+
+
+def test_landed_lines_are_parsed_once_under_filters(spark, sf001):
+    from tarmac.functions.columns import all_present
+    from tarmac.schema import REQUIRED
+    from tarmac.sources.flights import read_table
+    from tarmac.sources.landed_lines import parse_landed_lines
+    from tarmac.streaming.landed import classify_lines
+
+    lines = read_table(spark, sf001, "flight_csv_lines")
+    filtered = parse_landed_lines(lines).where(all_present(REQUIRED))
+    assert _plan(filtered).count("from_csv(") == 1
+    bad = classify_lines(lines).where(F.col("reason").isNotNull())
+    assert _plan(bad).count("from_csv(") == 1
