@@ -88,13 +88,12 @@ def origin_string_index(flights: DataFrame) -> DataFrame:
 
 def origin_one_hot(flights: DataFrame, scoring: DataFrame) -> DataFrame:
     """For each origin of usable new flights: one-hot width K and its slot (null when unseen)."""
-    ranks = origin_ranks(modelling_table(flights))
-    k = ranks.agg(F.count(F.lit(1)).alias("width"))
+    training = modelling_table(flights)
+    k = int(training.agg(F.count_distinct("Origin")).first()[0])
+    ranks = origin_ranks(training)
     seen = usable(scoring).select("Origin").distinct()
-    return (
-        seen.join(ranks, "Origin", "left")
-        .crossJoin(k)
-        .select("Origin", F.col("width").cast("int"), F.col("origin_index").cast("int").alias("slot"))
+    return seen.join(ranks, "Origin", "left").select(
+        "Origin", F.lit(k).cast("int").alias("width"), F.col("origin_index").cast("int").alias("slot")
     )
 
 
@@ -127,13 +126,12 @@ def unseen_slot_values_in_scoring(flights: DataFrame, scoring: DataFrame) -> Dat
     rows (K = distinct origins); all of this is distinct-and-count aggregation.
     """
     training = family_rows(flights, DECISION_TREE)
-    k = training.agg(F.count_distinct("Origin").alias("k"))
+    k = int(training.agg(F.count_distinct("Origin")).first()[0])
     known = _slot_values(training).distinct()
     categorical = (
         known.groupBy("slot")
         .agg(F.count(F.lit(1)).alias("n"))
-        .crossJoin(k)
-        .where(F.col("n") <= F.greatest(F.col("k"), F.lit(2)))
+        .where(F.col("n") <= F.lit(at_least_two(k)))
         .select("slot")
     )
     new_rows = with_complete_clock(with_clock(usable(scoring)))
