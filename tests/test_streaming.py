@@ -122,3 +122,11 @@ def test_counts_from_raw_csv_landing(spark, lines, scratch):
     streams.start_usable_counts_by_file(stream, out, ckpt, available_now=True).awaitTermination()
     got = streams.read_usable_counts_by_file(spark, out).drop("landed_at")
     assert _same(got, landed.usable_counts_by_file(lines))
+
+
+def test_file_without_month_in_name_is_not_late(spark):
+    df = spark.createDataFrame([("odd/name.csv",), ("landing/2008/07/x.csv",)], "file_name string").withColumn(
+        "landed_at", F.to_timestamp(F.lit("2009-03-01 00:00:00"))
+    )
+    got = {r[0]: r[1] for r in df.select("file_name", landed.is_late(F.col("file_name"), F.col("landed_at"))).collect()}
+    assert got == {"odd/name.csv": False, "landing/2008/07/x.csv": True}
