@@ -130,3 +130,15 @@ def test_file_without_month_in_name_is_not_late(spark):
     )
     got = {r[0]: r[1] for r in df.select("file_name", landed.is_late(F.col("file_name"), F.col("landed_at"))).collect()}
     assert got == {"odd/name.csv": False, "landing/2008/07/x.csv": True}
+
+
+def test_stream_scoring_equals_batch_scoring(spark, sf001, lines, scratch):
+    run = train_evaluate(read_flights_parquet(spark, os.path.join(sf001, "flight_records.parquet")), "LinearRegression")
+    try:
+        start = lambda s, o, c: streams.start_score_landed_files(s, o, c, run, available_now=True)
+        got = streams.read_scored(spark, _run(spark, lines, start, scratch, [2]))
+        expected = streams.score_lines(lines, run.feature_model, run.model)
+        assert got.count() == expected.count() == got.select("file_name", "line_no").distinct().count()
+        assert _same(got, expected)
+    finally:
+        run.release()
