@@ -7,12 +7,16 @@ rest. A chunk interrupted before its commit leaves no visible rows and is
 scored again, so the final output holds every usable line exactly once and
 equals one uninterrupted run.
 
-Only file names reach the driver (to form chunks); lines stay in Spark.
+Only file names reach the driver (to form chunks); lines stay in Spark. The
+pending lines are staged once, partitioned by chunk, so the cost is one scan of
+the landed lines plus one read of each chunk, not a scan per chunk.
 """
 
 from __future__ import annotations
 
 import json
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,21 +43,32 @@ def score_files_resumably(
 ) -> int:
     """Scores usable lines of files named ``name_prefix...`` not yet done; returns chunks committed.
 
-    ``max_chunks`` stops after that many chunks (as an interruption would);
-    calling again resumes where the committed output ends.
+    The pending files' lines are first written once under ``out_dir``,
+    partitioned by chunk, so each chunk reads only its own lines instead of
+    scanning all landed lines again. ``max_chunks`` stops after that many
+    chunks (as an interruption would); calling again resumes where the
+    committed output ends.
     """
     spark = lines.sparkSession
     wanted = lines.where(F.col("file_name").startswith(name_prefix)) if name_prefix else lines
     names = sorted(r[0] for r in wanted.select("file_name").distinct().collect())
     pending = [n for n in names if n not in done_files(spark, out_dir)]
+    if not pending:
+        return 0
     start = committed_steps(spark, out_dir).agg(F.max("batch_id")).first()[0]
     next_id = 0 if start is None else int(start) + 1
+    chunk_of = spark.createDataFrame(
+        [(name, i // files_per_chunk) for i, name in enumerate(pending)], "file_name string, _chunk int"
+    )
+    staged_path = os.path.join(out_dir, "_staging", uuid.uuid4().hex)
+    wanted.join(chunk_of, "file_name").write.partitionBy("_chunk").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     chunks = [pending[i : i + files_per_chunk] for i in range(0, len(pending), files_per_chunk)]
     committed = 0
-    for chunk in chunks:
+    for index, chunk in enumerate(chunks):
         if max_chunks is not None and committed >= max_chunks:
             break
-        part = wanted.where(F.col("file_name").isin(chunk))
+        part = staged.where(F.col("_chunk") == F.lit(index)).drop("_chunk")
         scored = score_lines(part, run.feature_model, run.model, run.family.needs_clock)
         out = scored.select("file_name", "line_no", "Origin", "DepDelay", "prediction")
         commit_outputs(spark, out_dir, next_id, {"scored": out}, note=json.dumps(chunk))
