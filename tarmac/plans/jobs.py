@@ -9,6 +9,7 @@ write files put them in a fresh folder under the session's checkpoint folder
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -283,13 +284,32 @@ def train_evaluate_boosted_trees(spark, root):
     return _with_run(spark, root, BOOSTED_TREES, TrainingRun.summary)
 
 
+def _per_family(spark, root, families, result) -> DataFrame:
+    """``result(run)`` for each family, all trained from one cached modelling table.
+
+    The flight table is scanned and filtered once; each family's small result
+    is collected before its cached rows are freed.
+    """
+    base = prepare.modelling_table(flight_records(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, schema = [], None
+    try:
+        for fam in families:
+            run = train_evaluate(base, fam, paths=table_path(root, "flight_records"))
+            try:
+                df = result(run)
+                schema = df.schema
+                rows.extend(df.collect())
+            finally:
+                run.release()
+    finally:
+        base.unpersist()
+    return spark.createDataFrame(rows, schema)
+
+
 def family_comparison(spark, root):
     """All four families tuned on the same keyed split, side by side."""
-    out = None
-    for fam in (LINEAR, DECISION_TREE, RANDOM_FOREST, BOOSTED_TREES):
-        summary = _with_run(spark, root, fam, TrainingRun.summary).drop("train_rows")
-        out = summary if out is None else out.unionByName(summary)
-    return out
+    summary = lambda run: run.summary().drop("train_rows")
+    return _per_family(spark, root, (LINEAR, DECISION_TREE, RANDOM_FOREST, BOOSTED_TREES), summary)
 
 
 def sampled_training_run(spark, root, fraction: float = 0.25):
@@ -307,11 +327,7 @@ def cross_validate_linear_grid(spark, root):
 
 
 def cross_validate_tree_grids(spark, root):
-    out = None
-    for fam in (DECISION_TREE, RANDOM_FOREST, BOOSTED_TREES):
-        scores = _with_run(spark, root, fam, modelling.candidate_scores)
-        out = scores if out is None else out.unionByName(scores)
-    return out
+    return _per_family(spark, root, (DECISION_TREE, RANDOM_FOREST, BOOSTED_TREES), modelling.candidate_scores)
 
 
 def best_model_params(spark, root):
