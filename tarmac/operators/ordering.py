@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tarmac.operators.layout import shuffle_width
+
 _PID = "_pid"
 
 
@@ -40,8 +42,7 @@ def global_row_number(
 
     ``tie`` must be unique per row so the numbering is exact and repeatable.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n_parts = partitions or shuffle_width(df)
     keys = [*order, tie]
     ranged = (
         df.repartitionByRange(n_parts, *keys)

@@ -28,6 +28,7 @@ from tarmac.operators.features import (
     linear_slot_names,
     scale_factor_table,
 )
+from tarmac.operators.layout import shuffle_width
 from tarmac.operators.metrics import error_summary
 from tarmac.operators.models import (
     BOOSTED_TREES,
@@ -58,8 +59,7 @@ FIT_OUTPUT = ("DepTime", "Origin", "DepDelay", "TaxiOut", LABEL)
 def spread(df: DataFrame) -> DataFrame:
     """Hash-partitions rows on their unique key: even tasks, and fits that do
     not depend on how the input files were split."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n, ROW_KEY)
+    return df.repartition(shuffle_width(df), ROW_KEY)
 
 
 def family_rows(flights: DataFrame, family: ModelFamily) -> DataFrame:

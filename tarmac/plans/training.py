@@ -24,9 +24,10 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import Model, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.layout import shuffle_width
 from tarmac.operators.metrics import regression_metrics
 from tarmac.operators.models import ModelFamily, family_by_name
 from tarmac.operators.prepare import (
@@ -149,10 +150,6 @@ class TrainingRun:
         self._cached.clear()
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def prepare_training_rows(
     flights: DataFrame,
     family: ModelFamily,
@@ -186,12 +183,10 @@ def train_evaluate(
     """
     fam = family if isinstance(family, ModelFamily) else family_by_name(family)
     check_fraction(sample_fraction)
-    spark = flights.sparkSession
-
     rows = prepare_training_rows(flights, fam, sample_fraction, seed, validation_share, num_folds)
     # One shuffle on the unique row key: even partitions whatever the input
     # files, and fits that do not depend on how the input was split.
-    rows = rows.repartition(_partitions(spark), ROW_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.repartition(shuffle_width(flights), ROW_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [rows]
     try:
         require_rows(rows, paths)
