@@ -37,3 +37,20 @@ def test_run_job_writes_metrics_and_predictions(spark, sf001, scratch):
         assert back.count() > 0 and len(back.columns) == 32
     finally:
         run.release()
+
+
+def test_command_line_answers_sql_until_quit(spark, sf001, scratch, monkeypatch, capsys):
+    import io
+
+    from tarmac.__main__ import main
+
+    hist = os.path.join(scratch, "hist")
+    spark.read.parquet(os.path.join(sf001, "flight_records.parquet")).write.option("header", "true").csv(hist)
+    statements = "SELECT COUNT(*) AS n FROM data\nSELECT nope FROM missing\n:q\nSELECT 1 AS never\n"
+    monkeypatch.setattr("sys.stdin", io.StringIO(statements))
+    assert main(["--inputFilePaths", os.path.join(hist, "*.csv"), "--promptSqlCLI"]) == 0
+    out = capsys.readouterr()
+    assert "LinearRegression" in out.out
+    assert any(line.replace(" ", "") == "|n|" for line in out.out.splitlines())
+    assert "never" not in out.out
+    assert "error:" in out.err
