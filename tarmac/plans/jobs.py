@@ -175,6 +175,10 @@ def taxi_out_by_origin_hour(spark, root):
     return reports.taxi_out_by_origin_hour(flight_records(spark, root))
 
 
+def hourly_delay_profile_by_carrier(spark, root):
+    return reports.hourly_delay_profile_by_carrier(flight_records(spark, root))
+
+
 def approx_delay_quantiles_by_origin(spark, root):
     return reports.approx_delay_quantiles_by_origin(flight_records(spark, root))
 

@@ -265,6 +265,15 @@ def delay_by_weekday_hour(flights: DataFrame) -> DataFrame:
     )
 
 
+def hourly_delay_profile_by_carrier(flights: DataFrame) -> DataFrame:
+    """Per carrier and derived departure hour over training rows: flights, mean
+    arrival and departure delay, and the late share (arrival delay of 15 or more)."""
+    rows = training_rows(flights).withColumn("DepHour", dep_hour("DepTime"))
+    return rows.groupBy("UniqueCarrier", "DepHour").agg(
+        _count(), F.avg(LABEL).alias("mean_arr_delay"), F.avg("DepDelay").alias("mean_dep_delay"), _late_share()
+    )
+
+
 def taxi_out_by_origin_hour(flights: DataFrame) -> DataFrame:
     """Mean and maximum taxi-out by origin and derived departure hour."""
     rows = training_rows(flights).withColumn("DepHour", dep_hour("DepTime"))
@@ -449,3 +458,9 @@ WHERE {USABLE_PREDICATE_SQL}
   AND NOT EXISTS (SELECT 1 FROM ({TRAINING_ROWS_SQL}) t WHERE t.Origin = s.Origin)
 GROUP BY Origin
 """
+
+HOURLY_DELAY_PROFILE_BY_CARRIER_SQL = f"""
+SELECT UniqueCarrier, {DEP_HOUR_SQL} AS DepHour, COUNT(*) AS flights, AVG(ArrDelay) AS mean_arr_delay,
+       AVG(DepDelay) AS mean_dep_delay, AVG(CASE WHEN ArrDelay >= 15 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM ({TRAINING_ROWS_SQL}) GROUP BY ALL
+"""
