@@ -5,10 +5,11 @@ keys that any two linking sets must share:
 
 * Small sets enumerate their subsets of every size that a link could have in
   common. Equal subsets meet.
-* Large sets cut the hash range into parts, more than the elements in which two
-  linking sets can differ, so at least one part is equal. Equal parts meet in one
-  inverted list. A passage that many documents share fills no whole part of an
-  otherwise different document, so frequent passages make no long lists.
+* Large sets are divided at random into parts of a few elements, and equal parts
+  meet in one inverted list. There are so many parts that two linking sets have
+  none in common with a chance below 1e-15, as rare as two hashes colliding. A
+  passage that many documents share seldom fills a whole part of an otherwise
+  different document, so frequent passages make no long lists.
 
 The boundary between small and large is the size up to which subsets are the
 fewer keys. Sets that meet form clusters, in which inverted lists are scanned to
@@ -20,9 +21,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import combinations
-from math import comb
+from math import ceil, comb, exp, factorial, log
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,11 @@ from tarmac.llm.components import components
 from tarmac.llm.stores import stored
 from tarmac.llm.word_hashes import hashed_slices, mix
 
+#: Least mean size of a part, and the fewest elements that make a key.
+PART_MEAN = 4
+PART_LEAST = 4
+#: The chance at which a link may be missed.
+MISS = 1e-15
 #: Members of a cluster in one block; a tile compares two blocks.
 BLOCK = 256
 #: Up to this many ids are broadcast to pick documents; more are joined by a shuffle.
@@ -64,8 +69,18 @@ class Keys:
 
     def __init__(self, percent: int):
         self.percent = percent
+        similarity = percent / 100
+        differ, common = 2 * (1 - similarity) / (1 + similarity), 2 * similarity / (1 + similarity)
+
+        def missed(mean: float) -> float:
+            """The chance that two sets that just link do not share a part of this mean size."""
+            thin = sum(exp(-common * mean) * (common * mean) ** k / factorial(k) for k in range(PART_LEAST))
+            return 1 - exp(-differ * mean) * (1 - thin)
+
+        # Mean sizes run from just below PART_MEAN, for a set filed one level up, to twice that.
+        self.parts = ceil(log(MISS) / log(max(missed(similarity * PART_MEAN), missed(2 * PART_MEAN))))
         self.boundary = 0
-        while self._subsets(self.boundary + 1) <= self._cut_keys(self.boundary + 1):
+        while self._subsets(self.boundary + 1) <= self.parts:
             self.boundary += 1
 
     def _common(self, size: int) -> int:
@@ -75,51 +90,37 @@ class Keys:
     def _subsets(self, size: int) -> int:
         return sum(comb(size, kept) for kept in range(self._common(size), size + 1))
 
-    @lru_cache(maxsize=4096)
-    def _parts(self, level: int) -> tuple[np.ndarray, int]:
-        """The bounds of a level's parts, and how many may be empty without losing a link."""
-        largest = self._largest(level)
-        differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        spare = 3 + differ // 12
-        count = differ + 1 + spare
-        return np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count), spare
-
-    @lru_cache(maxsize=4096)
-    def _largest(self, level: int) -> int:
-        """The largest set of a level; a set links only within its level and the next ones to it."""
-        return 1 if level == 0 else max(self._largest(level - 1) + 1, 100 * self._largest(level - 1) // self.percent)
-
-    @lru_cache(maxsize=65536)
-    def _level(self, size: int) -> int:
-        level = 0
-        while self._largest(level) < size:
-            level += 1
-        return level
-
-    def _cut_keys(self, size: int) -> int:
-        return sum(len(self._parts(self._level(size) + up)[0]) + 1 for up in (0, 1))
-
     def of(self, found: np.ndarray) -> np.ndarray:
-        """The keys of one set, given as sorted distinct hashes."""
+        """The keys of one set, given as distinct hashes."""
         size, keys = len(found), []
         if not size:
             return found
-        values = mix(found ^ _STEP)
         if size <= self.boundary:
-            total = values.sum()
-            left_out = [sum(c, np.uint64(0)) for n in range(size - self._common(size) + 1) for c in combinations(values, n)]
-            keys.append(mix(total - np.array(left_out, np.uint64)))
+            values = mix(found ^ _STEP)
+            for n in range(size - self._common(size) + 1):
+                left_out = np.array(list(combinations(values, n)), np.uint64).sum(axis=1)
+                keys.append(mix(values.sum() - left_out))
         if size >= self._common(self.boundary + 1):
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
-            for level in (self._level(size), self._level(size) + 1):
-                bounds, spare = self._parts(level)
-                at = np.concatenate([[0], np.searchsorted(found, bounds), [size]])
-                parts = np.arange(len(at) - 1, dtype=np.uint64) + np.uint64(level << 32)
-                part_keys = mix(np.diff(sums[at]) + mix(parts))
-                filled = np.diff(at) > 0
-                keys.append(part_keys if len(filled) - filled.sum() > spare else part_keys[filled])
+            level = size.bit_length()
+            keys.append(self._part_keys(found, level))
+            if 100 * size // self.percent >= 1 << level:  # it may link with a set of the next level
+                keys.append(self._part_keys(found, level + 1))
         return np.concatenate(keys)
 
+    def _part_keys(self, found: np.ndarray, level: int) -> np.ndarray:
+        """Keys of the first parts of as many random divisions of the hashes as it takes."""
+        bits = max(0, level - PART_MEAN.bit_length())
+        divisions = -(-self.parts // (1 << bits))
+        spread = mix(found[None, :] + _STEP * np.arange(1, divisions + 1, dtype=np.uint64)[:, None])
+        part = (spread >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(spread.shape, np.int64)
+        part += np.arange(divisions)[:, None] << bits
+        chosen = part < self.parts
+        part, spread = part[chosen], spread[chosen]
+        sums = np.zeros(self.parts, np.uint64)
+        np.add.at(sums, part, mix(spread))
+        filled = np.flatnonzero(np.bincount(part, minlength=self.parts) >= PART_LEAST)
+        return mix(sums[filled] + mix(filled.astype(np.uint64) + np.uint64(level << 32)))
+
 
 def _digest(found: np.ndarray) -> bytes:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest()
