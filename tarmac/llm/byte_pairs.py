@@ -24,7 +24,7 @@ class Encoder(dict):
     its spaces has the same ids as the whole.
     """
 
-    def __init__(self, folder: str, remembered: int = 600_000):
+    def __init__(self, folder: str, remembered: int = 150_000):
         with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
