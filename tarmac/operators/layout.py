@@ -1,21 +1,25 @@
-"""How many partitions a keyed shuffle of training rows should have.
-
-The training rows are repartitioned on their unique key once and reused by
-every fit, so the partition count is fixed explicitly (an adaptive count could
-differ between runs and change tree fits). It follows the data: as many
-partitions as the input has file splits (which Spark sizes by
-``spark.sql.files.maxPartitionBytes``), at least one per core, and at most
-``spark.sql.shuffle.partitions``, the cluster's cap for a shuffle.
+"""Even partitions of training rows, the same on every cluster.
+
+Tree ensembles draw their samples per partition and in row order, so a fit
+repeats only if rows always lie in the same partitions in the same order. Both
+follow from the rows alone here: the number of partitions from their count, the
+place of a row from its unique key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tarmac.schema import ROW_KEY
+
+#: Rows of one partition.
+PARTITION_ROWS = 20_000
+
+
+def partitions_for(rows: int) -> int:
+    return max(1, -(-rows // PARTITION_ROWS))
+
 
-def shuffle_width(df: DataFrame) -> int:
-    spark = df.sparkSession
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    cores = spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    return max(1, min(cap, max(cores, splits)))
+def keyed_partitions(df: DataFrame) -> DataFrame:
+    """``df`` hash-partitioned and sorted by its unique row key."""
+    return df.repartition(partitions_for(df.count()), ROW_KEY).sortWithinPartitions(ROW_KEY)

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tarmac.operators.layout import shuffle_width
+from tarmac.operators.layout import partitions_for
 
 _PID = "_pid"
+_POSITION = "_position"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -42,11 +43,13 @@ def global_row_number(
 
     ``tie`` must be unique per row so the numbering is exact and repeatable.
     """
-    n_parts = partitions or shuffle_width(df)
+    n_parts = partitions or partitions_for(df.count())
     keys = [*order, tie]
     ranged = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
+        # The id counts a partition's rows in its low 33 bits.
+        .withColumn(_POSITION, F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
         .withColumn(_PID, F.spark_partition_id())
     )
     ranged = checkpointed(ranged)
@@ -57,10 +60,9 @@ def global_row_number(
         "_n",
     )
     total = int(counts.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0])
-    within = Window.partitionBy(_PID).orderBy(*keys)
     numbered = (
         ranged.join(F.broadcast(offsets.drop("_n")), _PID)
-        .withColumn(name, F.col("_offset") + F.row_number().over(within) - 1)
-        .drop(_PID, "_offset")
+        .withColumn(name, F.col("_offset") + F.col(_POSITION))
+        .drop(_PID, _POSITION, "_offset")
     )
     return numbered, total

@@ -18,6 +18,7 @@ from pyspark.ml import Model
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator
 
+from tarmac.operators.features import FEATURES
 from tarmac.operators.models import ModelFamily, param_text
 from tarmac.operators.randomness import FOLD
 from tarmac.schema import DEFAULT_SEED, LABEL, PREDICTION
@@ -69,6 +70,8 @@ def cross_validate(
         parallelism=parallelism,
         seed=seed,
     )
+    # The folds are cached with all their columns, so only those in use go in.
+    fitting_rows = fitting_rows.select(FEATURES, LABEL, FOLD)
     model = cv.fit(fitting_rows)
     scores = [float(m) for m in model.avgMetrics]
     ranked = [s if math.isfinite(s) else -math.inf for s in scores]

@@ -442,14 +442,14 @@ def parse_errors_by_column(spark, root):
 
 def usable_row_guard_by_file(spark, root):
     lines = landed_lines(spark, root)
-    landed.require_training_lines(lines)
+    landed.require_training_lines(lines, table_path(root, "flight_csv_lines"))
     return landed.usable_row_guard_by_file(lines)
 
 
 def train_evaluate_from_landed_files(spark, root):
     """Default linear job over parsed landed files; writes the five-line metrics file."""
     lines = landed_lines(spark, root)
-    landed.require_training_lines(lines)
+    landed.require_training_lines(lines, table_path(root, "flight_csv_lines"))
     run = train_evaluate(landed.landed_flights(lines), LINEAR, paths=table_path(root, "flight_csv_lines"))
     try:
         write_metrics_text(run.metrics(), work_dir(spark, "metrics"))

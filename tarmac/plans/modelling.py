@@ -28,7 +28,7 @@ from tarmac.operators.features import (
     linear_slot_names,
     scale_factor_table,
 )
-from tarmac.operators.layout import shuffle_width
+from tarmac.operators.layout import keyed_partitions
 from tarmac.operators.metrics import error_summary
 from tarmac.operators.models import (
     BOOSTED_TREES,
@@ -53,15 +53,11 @@ from tarmac.operators.prepare import (
 from tarmac.plans.training import TrainingRun, fit_features
 from tarmac.schema import DEFAULT_SEED, LABEL, MODELLING_COLUMNS, PREDICTION, ROW_KEY
 
+#: Features up to which the normal equations can be solved.
+NORMAL_EQUATION_SLOTS = 4096
 FIT_OUTPUT = ("DepTime", "Origin", "DepDelay", "TaxiOut", LABEL)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Hash-partitions rows on their unique key: even tasks, and fits that do
-    not depend on how the input files were split."""
-    return df.repartition(shuffle_width(df), ROW_KEY)
-
-
 def family_rows(flights: DataFrame, family: ModelFamily) -> DataFrame:
     """Modelling rows a family trains on (clock-complete for families that need it)."""
     rows = modelling_table(flights)
@@ -180,7 +176,7 @@ def _fit_and_predict(flights: DataFrame, family: ModelFamily, make_estimator) ->
     The rows are cached only while fitting; the returned predictions recompute
     them from the scan (same keyed partitioning) with the fitted state.
     """
-    rows = spread(family_rows(flights, family)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = keyed_partitions(family_rows(flights, family)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         k, fmodel = fit_features(rows, family)
         model = make_estimator(k).fit(fmodel.transform(rows))
@@ -190,12 +186,16 @@ def _fit_and_predict(flights: DataFrame, family: ModelFamily, make_estimator) ->
 
 
 def least_squares_linear_fit(flights: DataFrame) -> DataFrame:
-    """Unpenalised least squares on the linear features (normal equations), each row predicted."""
+    """Unpenalised least squares on the linear features, each row predicted.
+
+    Solved by the normal equations, or iteratively where there are too many origins for them.
+    """
     return _fit_and_predict(
         flights,
         LINEAR,
         lambda k: LinearRegression(
-            featuresCol=FEATURES, labelCol=LABEL, regParam=0.0, elasticNetParam=0.0, solver="normal"
+            featuresCol=FEATURES, labelCol=LABEL, regParam=0.0, elasticNetParam=0.0, maxIter=500, tol=1e-12,
+            solver="normal" if k + 3 <= NORMAL_EQUATION_SLOTS else "l-bfgs",
         ),
     )
 
@@ -266,7 +266,7 @@ def feature_importances(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     )
     rows = []
     for family, make in fits:
-        data = spread(family_rows(flights, family)).persist(StorageLevel.MEMORY_AND_DISK)
+        data = keyed_partitions(family_rows(flights, family)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             k, fmodel = fit_features(data, family)
             model = make(k).fit(fmodel.transform(data))

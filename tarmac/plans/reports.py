@@ -79,33 +79,14 @@ def filter_loss_report(flights: DataFrame) -> DataFrame:
     )
 
 
-def _canonical(c: str, dtype: str) -> Column:
-    # Values that grouping treats as equal must hash equally: one NaN, one zero.
-    col = F.col(c)
-    if dtype in ("double", "float"):
-        return F.when(F.isnan(col), F.lit(float("nan"))).when(col == 0, F.lit(0.0)).otherwise(col)
-    return col
-
-
 def duplicate_flight_rows(flights: DataFrame) -> DataFrame:
     """Groups of rows identical in all 29 columns (nulls and NaN equal), with their size.
 
-    A first pass shuffles only a 64-bit hash of each row with a count, so the
-    full rows never cross the network; rows whose hash occurs at least twice
-    are then grouped exactly on their 29 columns (hash collisions fall apart
-    there). Both passes combine copies map-side, so even a group holding a
-    large share of the table is counted without gathering its rows.
+    Copies are combined before the one shuffle, so even a group holding a large
+    share of the table is counted without gathering its rows.
     """
-    rows = flights.select(*FLIGHT_COLUMN_NAMES)
-    dtypes = dict(rows.dtypes)
-    hashed = rows.withColumn("_h", F.xxhash64(*[_canonical(c, dtypes[c]) for c in FLIGHT_COLUMN_NAMES]))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
-    return (
-        candidates.groupBy(*FLIGHT_COLUMN_NAMES)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    copies = flights.groupBy(*FLIGHT_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") >= 2)
 
 
 def clock_kind(dep_time: Column) -> Column:

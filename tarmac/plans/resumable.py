@@ -52,7 +52,8 @@ def score_files_resumably(
     spark = lines.sparkSession
     wanted = lines.where(F.col("file_name").startswith(name_prefix)) if name_prefix else lines
     names = sorted(r[0] for r in wanted.select("file_name").distinct().collect())
-    pending = [n for n in names if n not in done_files(spark, out_dir)]
+    done = done_files(spark, out_dir)
+    pending = [n for n in names if n not in done]
     if not pending:
         return 0
     start = committed_steps(spark, out_dir).agg(F.max("batch_id")).first()[0]

@@ -27,7 +27,7 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.layout import shuffle_width
+from tarmac.operators.layout import keyed_partitions
 from tarmac.operators.metrics import regression_metrics
 from tarmac.operators.models import ModelFamily, family_by_name
 from tarmac.operators.prepare import (
@@ -114,20 +114,16 @@ class TrainingRun:
         return regression_metrics(self.scored_validation()).drop("rows")
 
     def summary(self) -> DataFrame:
-        """One row: family, origins, row counts, chosen parameters and metrics."""
-        m = self.metrics()
-        return m.select(
-            F.lit(self.family.name).alias("family"),
-            F.lit(self.origins).cast("bigint").alias("origins"),
-            F.lit(self.train_rows).cast("bigint").alias("train_rows"),
-            F.lit(self.validation_rows).cast("bigint").alias("validation_rows"),
-            F.lit(self.tuning.best_params_text()).alias("best_params"),
-            "mse",
-            "rmse",
-            "r2",
-            "mae",
-            "explained_variance",
-        )
+        """One row: family, origins, row counts, chosen parameters and metrics.
+
+        Computed at once, while the run's rows are cached.
+        """
+        m = self.metrics().first()
+        counts = (self.origins, self.train_rows, self.validation_rows)
+        names = ("mse", "rmse", "r2", "mae", "explained_variance")
+        row = (self.family.name, *counts, self.tuning.best_params_text(), *(m[n] for n in names))
+        schema = "family string, origins bigint, train_rows bigint, validation_rows bigint, best_params string, "
+        return self.rows.sparkSession.createDataFrame([row], schema + ", ".join(f"{n} double" for n in names))
 
     def score(self, flights: DataFrame, paths: Sequence[str] | str | None = None) -> DataFrame:
         """Scores new flights with the fitted features and model, refitting nothing.
@@ -186,7 +182,7 @@ def train_evaluate(
     rows = prepare_training_rows(flights, fam, sample_fraction, seed, validation_share, num_folds)
     # One shuffle on the unique row key: even partitions whatever the input
     # files, and fits that do not depend on how the input was split.
-    rows = rows.repartition(shuffle_width(flights), ROW_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = keyed_partitions(rows).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [rows]
     try:
         require_rows(rows, paths)

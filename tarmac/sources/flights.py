@@ -2,7 +2,7 @@
 
 Flight records are read with the fixed 29-column schema, never inferred. Each
 row also gets a stable key (``_row_key``) derived from where it is stored:
-the file name and the row's position in that file. The key drives sampling,
+the file's path and the row's position in that file. The key drives sampling,
 the hold-out split and cross-validation folds, so they repeat exactly whatever
 the partitioning, without a shuffle and without an id column in the data.
 """
@@ -10,9 +10,10 @@ the partitioning, without a shuffle and without an id column in the data.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import FLIGHT_COLUMN_NAMES, FLIGHT_SCHEMA, ROW_KEY
@@ -29,17 +30,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _file_in_table(paths: Sequence[str]) -> Column:
+    """The scanned file's path inside its table, so that a moved table keeps its keys.
+
+    Partition folders are part of it: files of one partitioned write can share
+    their names. With several input paths it is the whole path.
+    """
+    path = F.col("_metadata.file_path")
+    name = os.path.basename(os.path.normpath(paths[0])) if len(paths) == 1 else ""
+    if not name or re.search(r"[*?\[{]", paths[0]):
+        return path
+    return F.regexp_replace(path, "^.*?/" + re.escape(name) + "(?=/|$)", "")
+
+
 def read_flights_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Flight records from parquet, in the 29-column layout, plus ``_row_key``.
 
-    The key hashes the file name with the row index inside the file, both taken
+    The key hashes the file's path with the row index inside the file, both taken
     from the scan's hidden metadata, so it costs no shuffle and is the same on
     every run over the same files.
     """
     if isinstance(paths, str):
         paths = [paths]
     df = spark.read.schema(FLIGHT_SCHEMA).parquet(*paths)
-    key = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    key = F.xxhash64(_file_in_table(paths), F.col("_metadata.row_index"))
     return df.select(*FLIGHT_COLUMN_NAMES, key.alias(ROW_KEY))
 
 
@@ -49,7 +63,7 @@ def read_flights_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     The header is skipped in every file and its names are ignored. Short rows
     are padded with null and extra fields dropped. Unparseable fields become
     null; flags written 0/1 are read as booleans. ``NA`` stays text in string
-    columns. Each row is keyed by its file name and field texts, which does not
+    columns. Each row is keyed by its file's path and field texts, which does not
     depend on how the files are split into tasks.
     """
     if isinstance(paths, str):
@@ -64,7 +78,7 @@ def read_flights_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     )
     typed = typed_flight_columns({n: F.col(f"`{n}`") for n in FLIGHT_COLUMN_NAMES})
     # A CSV row carries no position that survives file splitting, so the key
-    # hashes the file name with the row's text fields. Identical rows of one
+    # hashes the file's path with the row's text fields. Identical rows of one
     # file share a key and so land on the same side of a split.
-    key = F.xxhash64(F.col("_metadata.file_name"), *[F.col(f"`{n}`") for n in FLIGHT_COLUMN_NAMES])
+    key = F.xxhash64(_file_in_table(paths), *[F.col(f"`{n}`") for n in FLIGHT_COLUMN_NAMES])
     return raw.select(*typed, key.alias(ROW_KEY))
