@@ -56,7 +56,7 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     first = F.get("mix.positions", 0)
     return mix.select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", first.alias("first_position")
-    ).orderBy(F.col("first_position").asc_nulls_last())
+    ).orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
 
 
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
