@@ -17,7 +17,7 @@ from tarmac.functions.columns import is_finite
 from tarmac.operators import prepare, randomness
 from tarmac.operators.features import ORIGIN_INDEX
 from tarmac.operators.models import BOOSTED_TREES, DECISION_TREE, LINEAR, RANDOM_FOREST
-from tarmac.plans import job_args, landed, modelling, reports
+from tarmac.plans import job_args, landed, modelling, reports, resumable
 from tarmac.plans.sql import ORIGIN_SUMMARY_SQL, sql_over_scored
 from tarmac.plans.training import TrainingRun, train_evaluate
 from tarmac.schema import FLIGHT_COLUMN_NAMES, PREDICTION, ROW_KEY
@@ -469,14 +469,19 @@ def job_argument_resolution(spark, root):
     return job_args.job_argument_resolution(submissions(spark, root))
 
 
-def resume_batch_scoring(spark, root, name_prefix: str = "landing/2009/"):
-    """Landed files of 2009 scored by the default linear job in resumable chunks."""
-    from tarmac.plans.resumable import read_scored_files, score_files_resumably
+def resume_batch_scoring(spark, root, name_prefix: str = "landing/2009/", out_dir: str | None = None):
+    """Landed files of 2009 scored by the default linear job, a month at a time.
 
-    out_dir = work_dir(spark, "resumable-scoring")
+    Called again with the same ``out_dir`` after a stop, it loads the model
+    trained first and skips finished files. Without one it starts a new folder.
+    """
+    out_dir = out_dir or work_dir(spark, "resumable-scoring")
 
-    def use(run: TrainingRun) -> DataFrame:
-        score_files_resumably(landed_lines(spark, root), run, out_dir, name_prefix)
-        return read_scored_files(spark, out_dir)
+    def train():
+        run = _train(spark, root)
+        run.release()
+        return run.pipeline()
 
-    return _with_run(spark, root, LINEAR, use)
+    pipeline = resumable.kept_pipeline(spark, out_dir, train)
+    resumable.score_files_resumably(landed_lines(spark, root), pipeline, out_dir, name_prefix)
+    return resumable.read_scored_files(spark, out_dir)

@@ -1,81 +1,71 @@
 """Batch scoring of landed files that can stop anywhere and resume.
 
-Pending files are scored a chunk at a time. Each chunk's rows are committed
-together with the list of files it covers (see ``tarmac.streaming.commits``):
-a restart reads the committed file lists, skips those files, and scores the
-rest. A chunk interrupted before its commit leaves no visible rows and is
-scored again, so the final output holds every usable line exactly once and
-equals one uninterrupted run.
+Pending files are scored a folder at a time, and a folder holds a month's files.
+Each step commits its rows together with the names of the files it covers (see
+``tarmac.streaming.commits``): a restart leaves out committed files and scores
+the rest. A step interrupted before its commit leaves no visible rows and is
+done again, so the final output holds every usable line exactly once and equals
+one uninterrupted run.
 
-Only file names reach the driver (to form chunks); lines stay in Spark. The
-pending lines are staged once, partitioned by chunk, so the cost is one scan of
-the landed lines plus one read of each chunk, not a scan per chunk.
+The fitted pipeline is kept beside the output. A restart loads it, so nothing is
+trained twice and one model scores all files.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
+from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.streaming.commits import commit_outputs, committed_steps, read_committed
+from tarmac.streaming.commits import commit_outputs, committed_steps, last_step, read_committed
 from tarmac.streaming.landed import score_lines
 
 SCORED_SCHEMA = "file_name string, line_no int, Origin string, DepDelay int, prediction double"
 
 
-def done_files(spark: SparkSession, out_dir: str) -> set[str]:
-    """Files whose scored rows are committed in ``out_dir``."""
-    notes = committed_steps(spark, out_dir).select("note").collect()
-    return {name for (note,) in notes if note for name in json.loads(note)}
+def kept_pipeline(spark: SparkSession, out_dir: str, train: Callable[[], PipelineModel]) -> PipelineModel:
+    """The pipeline kept in ``out_dir``; the first call trains and saves it."""
+    log = os.path.join(out_dir, "_model")
+    if last_step(spark, log) is None:
+        path = os.path.join(log, uuid.uuid4().hex)
+        train().save(path)
+        commit_outputs(spark, log, 0, {}, note=path)
+    return PipelineModel.load(committed_steps(spark, log).first()["note"])
 
 
 def score_files_resumably(
     lines: DataFrame,
-    run,
+    pipeline: PipelineModel,
     out_dir: str,
     name_prefix: str = "",
-    files_per_chunk: int = 16,
-    max_chunks: int | None = None,
+    needs_clock: bool = False,
+    max_steps: int | None = None,
 ) -> int:
-    """Scores usable lines of files named ``name_prefix...`` not yet done; returns chunks committed.
+    """Scores usable lines of files named ``name_prefix...`` not yet done; returns steps committed.
 
-    The pending files' lines are first written once under ``out_dir``,
-    partitioned by chunk, so each chunk reads only its own lines instead of
-    scanning all landed lines again. ``max_chunks`` stops after that many
-    chunks (as an interruption would); calling again resumes where the
-    committed output ends.
+    ``max_steps`` stops after that many folders (as an interruption would);
+    calling again resumes where the committed output ends.
     """
     spark = lines.sparkSession
-    wanted = lines.where(F.col("file_name").startswith(name_prefix)) if name_prefix else lines
-    names = sorted(r[0] for r in wanted.select("file_name").distinct().collect())
-    done = done_files(spark, out_dir)
-    pending = [n for n in names if n not in done]
-    if not pending:
-        return 0
-    start = committed_steps(spark, out_dir).agg(F.max("batch_id")).first()[0]
-    next_id = 0 if start is None else int(start) + 1
-    chunk_of = spark.createDataFrame(
-        [(name, i // files_per_chunk) for i, name in enumerate(pending)], "file_name string, _chunk int"
-    )
-    staged_path = os.path.join(out_dir, "_staging", uuid.uuid4().hex)
-    wanted.join(chunk_of, "file_name").write.partitionBy("_chunk").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    chunks = [pending[i : i + files_per_chunk] for i in range(0, len(pending), files_per_chunk)]
-    committed = 0
-    for index, chunk in enumerate(chunks):
-        if max_chunks is not None and committed >= max_chunks:
-            break
-        part = staged.where(F.col("_chunk") == F.lit(index)).drop("_chunk")
-        scored = score_lines(part, run.feature_model, run.model, run.family.needs_clock)
-        out = scored.select("file_name", "line_no", "Origin", "DepDelay", "prediction")
-        commit_outputs(spark, out_dir, next_id, {"scored": out}, note=json.dumps(chunk))
-        next_id += 1
-        committed += 1
-    return committed
+    wanted = lines.where(F.col("file_name").startswith(name_prefix))
+    done = read_committed(spark, out_dir, "files", "file_name string")
+    folder = F.regexp_extract("file_name", r"^(.*/)?[^/]*$", 1).alias("folder")
+    # Written once, so files that land meanwhile wait for the next run.
+    path = os.path.join(out_dir, "_pending", uuid.uuid4().hex)
+    wanted.select("file_name", folder).distinct().join(done, "file_name", "left_anti").write.parquet(path)
+    pending = spark.read.schema("file_name string, folder string").parquet(path)
+    folders = sorted(r[0] for r in pending.select("folder").distinct().collect())[:max_steps]
+    last = last_step(spark, out_dir)
+    for step, name in enumerate(folders, 0 if last is None else last + 1):
+        files = pending.where(F.col("folder") == name).select("file_name")
+        part = wanted.where(F.col("file_name").startswith(name)).join(files, "file_name", "left_semi")
+        scored = score_lines(part, pipeline, needs_clock).select("file_name", "line_no", "Origin", "DepDelay", "prediction")
+        commit_outputs(spark, out_dir, step, {"scored": scored, "files": files})
+    return len(folders)
 
 
 def read_scored_files(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -88,6 +88,10 @@ class TrainingRun:
     def model(self) -> Model:
         return self.tuning.best_model
 
+    def pipeline(self) -> PipelineModel:
+        """Features and tuned model as one pipeline, which can be saved and loaded."""
+        return PipelineModel([self.feature_model, self.model])
+
     def validation(self) -> DataFrame:
         """Validation rows with their features."""
         return self.featured.where(F.col(VALIDATION))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.plans import landed
-from tarmac.plans.resumable import read_scored_files, score_files_resumably
+from tarmac.plans.resumable import kept_pipeline, read_scored_files, score_files_resumably
 from tarmac.plans.training import train_evaluate
 from tarmac.sources.flights import read_flights_parquet, read_table
 from tarmac.streaming import commits
@@ -65,7 +65,18 @@ def test_quarantine_and_clean_partition_the_lines(spark, lines, scratch):
 
 def test_dedup_keeps_first_landed_copy(spark, lines, scratch):
     start = lambda s, o, c: streams.start_dedup_resent_files(s, o, c, available_now=True)
-    got = streams.read_dedup_resent_files(spark, _run(spark, lines, start, scratch, [1, 2]))
+    def start_and_merge(stream, out, checkpoint):
+        start(stream, out, checkpoint).awaitTermination()
+        streams.merge_dedup_resent_files(spark, out)
+        return start(stream, out, checkpoint)  # finds nothing new
+
+    apart = streams.read_dedup_resent_files(spark, _run(spark, lines, start, os.path.join(scratch, "a"), [1, 2]))
+    out = _run(spark, lines, start_and_merge, os.path.join(scratch, "b"), [1, 2])
+    got = streams.read_dedup_resent_files(spark, out)
+    assert _same(got, apart)
+    table = os.path.join(out, "merged")
+    last = F.col("batch_id") == commits.last_step(spark, table)
+    assert commits.read_committed(spark, table, "lines", "line string", last).count() == got.count()
     data = lines.where(F.col("line_no") > 1)
     assert got.count() == data.select("line").distinct().count()
     assert got.agg(F.sum("copies")).first()[0] == data.count()
@@ -93,18 +104,22 @@ def test_uncommitted_attempt_is_invisible(spark, scratch):
 
 def test_resumable_scoring_equals_one_run(spark, sf001, lines, scratch):
     run = train_evaluate(read_flights_parquet(spark, os.path.join(sf001, "flight_records.parquet")), "LinearRegression")
-    try:
-        one = os.path.join(scratch, "one")
-        score_files_resumably(lines, run, one, files_per_chunk=1)
-        two = os.path.join(scratch, "two")
-        assert score_files_resumably(lines, run, two, files_per_chunk=1, max_chunks=1) == 1
-        score_files_resumably(lines, run, two, files_per_chunk=1)
-        assert score_files_resumably(lines, run, two, files_per_chunk=1) == 0
-        a, b = read_scored_files(spark, one), read_scored_files(spark, two)
-        assert a.count() == b.count() == a.select("file_name", "line_no").distinct().count()
-        assert _same(a, b)
-    finally:
-        run.release()
+    run.release()
+    one = os.path.join(scratch, "one")
+    score_files_resumably(lines, run.pipeline(), one)
+    two = os.path.join(scratch, "two")
+    pipeline = kept_pipeline(spark, two, run.pipeline)
+    assert score_files_resumably(lines, pipeline, two, max_steps=1) == 1
+
+    def never():
+        raise AssertionError("a restart trains nothing")
+
+    pipeline = kept_pipeline(spark, two, never)
+    score_files_resumably(lines, pipeline, two)
+    assert score_files_resumably(lines, pipeline, two) == 0
+    a, b = read_scored_files(spark, one), read_scored_files(spark, two)
+    assert a.count() == b.count() == a.select("file_name", "line_no").distinct().count()
+    assert _same(a, b)
 
 
 def test_counts_from_raw_csv_landing(spark, lines, scratch):
@@ -134,11 +149,9 @@ def test_file_without_month_in_name_is_not_late(spark):
 
 def test_stream_scoring_equals_batch_scoring(spark, sf001, lines, scratch):
     run = train_evaluate(read_flights_parquet(spark, os.path.join(sf001, "flight_records.parquet")), "LinearRegression")
-    try:
-        start = lambda s, o, c: streams.start_score_landed_files(s, o, c, run, available_now=True)
-        got = streams.read_scored(spark, _run(spark, lines, start, scratch, [2]))
-        expected = streams.score_lines(lines, run.feature_model, run.model)
-        assert got.count() == expected.count() == got.select("file_name", "line_no").distinct().count()
-        assert _same(got, expected)
-    finally:
-        run.release()
+    run.release()
+    start = lambda s, o, c: streams.start_score_landed_files(s, o, c, run.pipeline(), available_now=True)
+    got = streams.read_scored(spark, _run(spark, lines, start, scratch, [2]))
+    expected = streams.score_lines(lines, run.pipeline())
+    assert got.count() == expected.count() == got.select("file_name", "line_no").distinct().count()
+    assert _same(got, expected)
