@@ -185,6 +185,17 @@ def linked_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> Data
     )
 
 
+def _stars(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows ordered by key and node: where each key starts, and the distinct pairs of a node and its key's least.
+
+    Members of a large family share most keys, so most of their pairs are the same.
+    """
+    heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+    least = np.repeat(node[heads], np.diff(heads, append=len(key)))
+    pairs = np.stack([node, least], axis=1)
+    return heads, np.unique(pairs[node != least], axis=0)
+
+
 def _meetings(docs: DataFrame, keys: Keys, width: int) -> DataFrame:
     """Pairs ``a``, ``b`` of nodes that connect all sets with a key in common."""
 
@@ -197,13 +208,14 @@ def _meetings(docs: DataFrame, keys: Keys, width: int) -> DataFrame:
             if not found:
                 continue
             node = np.repeat(np.array(nodes, np.int64), [len(f) for f in found])
-            key, first, where = np.unique(np.concatenate(found), return_index=True, return_inverse=True)
-            # Only one node of the batch goes on with a key; the others meet it under a key of their pair.
-            pairs = np.stack([node, node[first][where]], axis=1)
-            pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+            key = np.concatenate(found)
+            order = np.lexsort((node, key))
+            key, node = key[order], node[order]
+            # Only the least node of the batch goes on with a key; the others meet it under a key of their pair.
+            heads, pairs = _stars(key, node)
             pair = mix(mix(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64))
             yield pa.record_batch(
-                [pa.array(np.concatenate([key, pair, pair]).view(np.int64)), pa.array(np.concatenate([node[first], pairs[:, 0], pairs[:, 1]]))],
+                [pa.array(np.concatenate([key[heads], pair, pair]).view(np.int64)), pa.array(np.concatenate([node[heads], pairs[:, 0], pairs[:, 1]]))],
                 ["key", "node"],
             )
 
@@ -214,9 +226,8 @@ def _meetings(docs: DataFrame, keys: Keys, width: int) -> DataFrame:
             if last is not None:
                 key, node = np.concatenate([[last[0]], key]), np.concatenate([[last[1]], node])
             if len(key):
-                last = key[-1], node[-1]
-                met = (key[1:] == key[:-1]) & (node[1:] != node[:-1])
-                pairs = np.unique(np.stack([node[1:][met], node[:-1][met]], axis=1), axis=0)
+                heads, pairs = _stars(key, node)
+                last = key[-1], node[heads[-1]]
                 yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     rows = docs.select("text").mapInArrow(keyed, "key bigint, node bigint")
