@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.prepare import EmptyInputError, require_rows, scoring_input, training_rows, usable, with_clock
 from tarmac.sources.flights import read_flights_csv
+from tarmac.sources.landed_lines import field_count
 
 # Made-up flight rows for the test; FlightNum names the case.
 HEADER = (
@@ -84,3 +85,19 @@ def test_empty_input_guard(spark, scratch):
     with pytest.raises(EmptyInputError, match="h.csv|\\*.csv"):
         require_rows(training_rows(df), os.path.join(folder, "*.csv"))
     assert with_clock(usable(df)).count() == 0
+
+
+def test_field_count_agrees_with_the_parse_on_odd_quotes(spark):
+    # Lines made up for the test; each ends with a marker field, whose place is the count.
+    starts = ['a,b', '"a,b"', 'a"b,c"d', '"a""b,c"', '"a,b","c,d"', ' "a,b"', r'"a\"b,c"', '"a"x,b', '""', ',,"x,y"z', ""]
+    lines = spark.createDataFrame([(s + ",end",) for s in starts], "line string")
+    names = [f"c{i}" for i in range(8)]
+    parsed = F.from_csv("line", ", ".join(f"{n} string" for n in names))
+    place = F.array_position(F.array(*(parsed[n] for n in names)), "end")
+    rows = lines.select("line", place.alias("parsed"), field_count(F.col("line")).alias("counted")).collect()
+    assert [(r.line, r.counted) for r in rows] == [(r.line, r.parsed) for r in rows]
+
+
+def test_an_unclosed_quote_runs_to_the_end_of_the_line(spark):
+    counted = spark.range(1).select(field_count(F.lit('a,"b,c')).alias("n")).first().n
+    assert counted == 2
