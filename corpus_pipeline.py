@@ -33,10 +33,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document, that of the least id, of each group linked by five-word shingles at 0.8 or more."""
-    groups = shingle_join.linked_documents(docs, percent=80, width=5)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row, that of the least id, of each group linked by five-word shingles at 0.8 or more.
+
+    Ids may repeat or be null, so a document is known by its id and text; rows equal in both are one document.
+    """
+    # Documents without an id come last. The struct itself is never null, so it joins as it is.
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = shingle_join.linked_documents(docs.select(document.alias("doc_id"), "text"), percent=80, width=5)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("document")).distinct()
+    kept = docs.withColumn("document", document).join(copies, "document", "left_anti")
+    return kept.dropDuplicates(["document"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
