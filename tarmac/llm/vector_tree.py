@@ -9,6 +9,7 @@ visited leaves.
 
 Vectors that are null or zero, or that hold a null or non-finite component, take
 no part, nor do rows without an id or of another length than the sample's first.
+Rows with the same id and vector count as one.
 """
 
 from __future__ import annotations
@@ -127,12 +128,13 @@ def _best(ids: np.ndarray, rows: np.ndarray, own: int, query: np.ndarray, k: int
 
 
 def usable(vectors: DataFrame, vector_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
-    """The rows that take part, as ``vec_id`` and ``vector`` (doubles)."""
+    """The rows that take part, each once, as ``vec_id`` and ``vector`` (doubles)."""
     vector = F.col(embedding).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col(vector_id).isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(
-        F.col(vector_id).cast("long").alias("vec_id"), vector.alias("vector")
-    )
+    rows = vectors.where(F.col(vector_id).isNotNull() & finite & F.exists(vector, lambda x: x != 0))
+    # Repeats are dropped before the cast, which doubles the size of single-precision vectors.
+    once = rows.select(F.col(vector_id).cast("long").alias("vec_id"), F.col(embedding).alias("vector")).distinct()
+    return once.withColumn("vector", F.col("vector").cast("array<double>"))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
