@@ -132,13 +132,49 @@ _ASIDE_NAMES = re.compile(
     r"|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s\"'_-])",
     re.I,
 )
+# Names of readers' comments, which may well be longer than the text that they are about.
+_REPLIES = re.compile(r"(?:^|\s)(?:comments?|replies|respond|disqus)(?:[_-](?:area|list|section|thread|wrapper))?(?=$|\s)", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
+def _asides(parents: list[int], kinds: list[str], words: list[int]) -> list[bool]:
+    """For the page and its marked elements, parents first: whether text directly in them is aside.
+
+    ``kinds`` are "page", "article" (or main), "aside", and "wrapper" for a form or an
+    element with an aside's name. A wrapper that holds most of the page's words is no
+    aside, unless the longest article stands apart from it. What stands around that
+    article does not make it an aside, if it is longer than all text outside of marks.
+    """
+    count = len(parents)
+    held, marked = list(words), [False] * count
+    for i in range(count - 1, 0, -1):
+        held[parents[i]] += held[i]
+    for i in range(1, count):
+        marked[i] = marked[parents[i]] or kinds[i] != "article"
+    plain = sum(n for n, mark in zip(words, marked) if not mark)
+    longest = max((i for i in range(count) if kinds[i] == "article"), key=lambda i: held[i], default=0)
+    if marked[longest] and held[longest] <= plain:
+        longest = 0
+    around, i = {0}, longest
+    while i:
+        around.add(i)
+        i = parents[i]
+    within, aside = [False] * count, [False] * count
+    for i in range(1, count):
+        within[i] = longest > 0 and (i == longest or within[parents[i]])
+        if kinds[i] == "article":
+            aside[i] = aside[parents[i]] and i not in around
+        else:
+            apart = longest > 0 and i not in around and not within[i]
+            aside[i] = aside[parents[i]] or kinds[i] == "aside" or 2 * held[i] <= held[0] or apart
+    return aside
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     """The page's non-empty text blocks: text, words, linked words, in an aside, in an article."""
     blocks, pieces, linked = [], [], 0
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, aside, article
+    open_tags: list[tuple[str, int, bool]] = []  # tag, innermost marked element, in an article
+    parents, kinds, held = [0], ["page"], [0]  # the page and its marked elements
     link, at = False, 0
 
     def add(raw: str) -> None:
@@ -151,9 +187,10 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     def close() -> None:
         nonlocal pieces, linked
         if text := " ".join("".join(pieces).split()):
-            _, aside, article = open_tags[-1] if open_tags else ("", False, False)
+            _, mark, article = open_tags[-1] if open_tags else ("", 0, False)
             count = text.count(" ") + 1
-            blocks.append((text, count, min(linked, count), int(aside), int(article)))
+            held[mark] += count
+            blocks.append((text, count, min(linked, count), mark, int(article)))
         pieces, linked = [], 0
 
     for tag in _MARKUP.finditer(page):
@@ -175,13 +212,23 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
             if depth is not None:
                 del open_tags[depth:]
         elif not tag[4].endswith("/"):
-            _, aside, article = open_tags[-1] if open_tags else ("", False, False)
-            named = name != "body" and any(_ASIDE_NAMES.search(n.strip("\"'")) for n in _NAMES.findall(tag[4]))
-            aside = aside or name in _ASIDE_TAGS or (name == "header" and not article) or named
-            open_tags.append((name, aside, article or name in ("article", "main")))
+            _, mark, article = open_tags[-1] if open_tags else ("", 0, False)
+            names = [n.strip("\"'") for n in _NAMES.findall(tag[4])] if name != "body" else []
+            own = ["article"] if name in ("article", "main") else []
+            if name in _ASIDE_TAGS - {"form"} or (name == "header" and not article) or any(map(_REPLIES.search, names)):
+                own.append("aside")
+            elif name == "form" or any(map(_ASIDE_NAMES.search, names)):
+                own.append("wrapper")
+            for kind in own:
+                parents.append(mark)
+                kinds.append(kind)
+                held.append(0)
+                mark = len(kinds) - 1
+            open_tags.append((name, mark, article or name in ("article", "main")))
     add(page[at:])
     close()
-    return blocks
+    aside = _asides(parents, kinds, held)
+    return [(text, count, links, int(aside[mark]), article) for text, count, links, mark, article in blocks]
 
 
 def main_blocks(page: str) -> list[str]:

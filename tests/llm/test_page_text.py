@@ -22,6 +22,18 @@ def test_pages_without_semantic_tags():
     assert main_blocks(page) == [long, long]
 
 
+def test_wrappers_of_the_whole_page_are_no_asides():
+    start, end = PAGE.index("<header>"), PAGE.index("</body>")
+    long = "This is a long paragraph of a page that knows no semantic tags but has a lot of words to say about it."
+    replies = "<div id='comments'>" + "<p>Great article, I have never read one as good as this in all my life.</p>" * 9 + "</div>"
+    for opened, closed in (("<form id='aspnetForm'>", "</form>"), ("<div class='has-sidebar'>", "</div>")):
+        assert main_blocks(PAGE[:start] + opened + PAGE[start:end] + closed + PAGE[end:]) == main_blocks(PAGE)
+        assert main_blocks(f"{opened}<div>{long}</div><div>{long}</div><div class='sidebar'>{long}</div>{closed}") == [long, long]
+        # Long comments leave the wrapper with less than half of the page.
+        assert main_blocks(f"{opened}<article><p>{long}</p></article>{closed}{replies}") == [long]
+    assert main_blocks(f"<div>{long}</div><div>{long}</div>{replies}") == [long, long]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "no markup but a sentence that is long enough to count as text of its own on a page", "<p>" * 20_000, "<a title='x " * 3000, "<" * 50_000]
     table = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")
