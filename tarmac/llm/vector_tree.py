@@ -8,7 +8,7 @@ comparing with all rows, and visits widen until enough of those lie in the
 visited leaves.
 
 Vectors that are null or zero, or that hold a null or non-finite component, take
-no part, nor do rows without an id or of another length than the sample's first.
+no part, nor do rows without an id or of another length than most.
 Rows with the same id and vector count as one.
 """
 
@@ -132,6 +132,10 @@ def usable(vectors: DataFrame, vector_id: str = "vec_id", embedding: str = "embe
     vector = F.col(embedding).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col(vector_id).isNotNull() & finite & F.exists(vector, lambda x: x != 0))
+    length = F.size(embedding)
+    # Of lengths equally frequent the longest wins, as the others may be truncated.
+    usual = rows.groupBy(length.alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    rows = rows.where(length == (usual["length"] if usual else 0))
     # Repeats are dropped before the cast, which doubles the size of single-precision vectors.
     once = rows.select(F.col(vector_id).cast("long").alias("vec_id"), F.col(embedding).alias("vector")).distinct()
     return once.withColumn("vector", F.col("vector").cast("array<double>"))
@@ -150,8 +154,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     sample = rows.orderBy(F.xxhash64("vec_id", "vector"), "vec_id").limit(SAMPLE).toPandas()
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = len(sample["vector"][0])
-    sample = sample[sample["vector"].map(len) == width]
     points = np.stack(sample["vector"].to_numpy())
     tree = grown(_unit(points))
     sent = spark.sparkContext.broadcast(tree)
@@ -161,9 +163,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             if len(batch):
                 yield batch.assign(leaf=sent.value.leaf(_unit(np.stack(batch["vector"].to_numpy()))))
 
-    filed = stored(
-        rows.where(F.size("vector") == width).mapInPandas(file, "vec_id long, vector array<double>, leaf int"), "vector-tree"
-    )
+    filed = stored(rows.mapInPandas(file, "vec_id long, vector array<double>, leaf int"), "vector-tree")
     visits = _calibrated(filed, tree, points[:CALIBRATION], sample["vec_id"].to_numpy()[:CALIBRATION], k)
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
