@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
-    host_rules, line_dedup, page_text, personal_data, sequence_packing, shingle_join, source_mixing, toxicity, vector_tree,
+    host_rules, line_dedup, page_text, personal_data, secret_scan, sequence_packing, shingle_join, source_mixing, toxicity,
+    vector_tree,
 )
 from tarmac.llm.text_columns import word_count
 from tarmac.sources.flights import table_path
@@ -24,11 +25,9 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return host_rules.quality_verdicts(docs, docs["source"])
 
 
-def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data found in every document: counts per kind, and where the spans are."""
-    docs = _table(spark, root, "documents")
-    found = docs.select("doc_id", personal_data.personal_data(docs["text"]).alias("spans"))
-    base = personal_data.KINDS[:4]
+def _span_report(docs: DataFrame, spans: Column, base: tuple[str, ...]) -> DataFrame:
+    """Each document's spans as text, with the number and a hash of those of the ``base`` kinds."""
+    found = docs.select("doc_id", spans.alias("spans"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
@@ -38,6 +37,18 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data found in every document: counts per kind, and where the spans are."""
+    docs = _table(spark, root, "documents")
+    return _span_report(docs, personal_data.personal_data(docs["text"]), personal_data.KINDS[:4])
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials found in every document: counts per kind, and where the spans are."""
+    docs = _table(spark, root, "documents")
+    return _span_report(docs, secret_scan.secrets(docs["text"]), secret_scan.KINDS[:3])
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the labels of the held-out third."""
     docs = _table(spark, root, "documents")
