@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame
 
 from tarmac.schema import ROW_KEY
 
-#: Rows of one partition.
-PARTITION_ROWS = 20_000
+#: Rows of one partition: at least and at most. Between them, the number of partitions stays the same.
+LEAST_ROWS = 40_000
+MOST_ROWS = 2_000_000
+USUAL_PARTITIONS = 256
 
 
 def partitions_for(rows: int) -> int:
-    return max(1, -(-rows // PARTITION_ROWS))
+    """Few partitions for few rows, and never so many that each step of a fit mostly starts tasks."""
+    size = min(max(-(-rows // USUAL_PARTITIONS), LEAST_ROWS), MOST_ROWS)
+    return max(1, -(-rows // size))
 
 
 def keyed_partitions(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ Spark plans.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -170,19 +171,20 @@ def features_tree_for_scoring(flights: DataFrame, scoring: DataFrame) -> DataFra
 # --- single fits on all training rows ---------------------------------------
 
 
-def _fit_and_predict(flights: DataFrame, family: ModelFamily, make_estimator) -> DataFrame:
-    """Fits on all of the family's rows and predicts them.
-
-    The rows are cached only while fitting; the returned predictions recompute
-    them from the scan (same keyed partitioning) with the fitted state.
-    """
+def _fit(flights: DataFrame, family: ModelFamily, make_estimator) -> tuple[PipelineModel, Model]:
+    """The family's features and one model, fitted on all of its rows, which are cached only meanwhile."""
     rows = keyed_partitions(family_rows(flights, family)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         k, fmodel = fit_features(rows, family)
-        model = make_estimator(k).fit(fmodel.transform(rows))
+        return fmodel, make_estimator(k).fit(fmodel.transform(rows))
     finally:
         rows.unpersist()
-    return model.transform(fmodel.transform(rows)).select(*FIT_OUTPUT, PREDICTION)
+
+
+def _fit_and_predict(flights: DataFrame, family: ModelFamily, make_estimator) -> DataFrame:
+    """Fits on all of the family's rows and predicts them, straight from the scan."""
+    fmodel, model = _fit(flights, family, make_estimator)
+    return model.transform(fmodel.transform(family_rows(flights, family))).select(*FIT_OUTPUT, PREDICTION)
 
 
 def least_squares_linear_fit(flights: DataFrame) -> DataFrame:
@@ -216,65 +218,53 @@ def linear_regression_elastic_net(flights: DataFrame, reg_param: float = 0.3, mi
     return spark.createDataFrame(weights, schema)
 
 
+# The settings of the single tree fits, for K distinct origins and a seed.
+_TREE_FITS = {
+    DECISION_TREE: lambda k, seed: DecisionTreeRegressor(
+        featuresCol=FEATURES, labelCol=LABEL, maxDepth=5, maxBins=32, seed=seed
+    ),
+    RANDOM_FOREST: lambda k, seed: RandomForestRegressor(
+        featuresCol=FEATURES, labelCol=LABEL, numTrees=35, maxDepth=9,
+        maxBins=at_least_two(k), featureSubsetStrategy="onethird", seed=seed,
+    ),
+    BOOSTED_TREES: lambda k, seed: GBTRegressor(
+        featuresCol=FEATURES, labelCol=LABEL, maxIter=15, stepSize=0.3, maxDepth=5,
+        maxBins=at_least_two(k), seed=seed,
+    ),
+}
+
+
+def _tree_fit(flights: DataFrame, family: ModelFamily, seed: int) -> DataFrame:
+    return _fit_and_predict(flights, family, lambda k: _TREE_FITS[family](k, seed))
+
+
 def decision_tree_fit(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One regression tree (depth 5, 32 bins) on the tree features; each row predicted."""
-    return _fit_and_predict(
-        flights,
-        DECISION_TREE,
-        lambda k: DecisionTreeRegressor(featuresCol=FEATURES, labelCol=LABEL, maxDepth=5, maxBins=32, seed=seed),
-    )
+    return _tree_fit(flights, DECISION_TREE, seed)
 
 
 def random_forest_fit(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """35 bootstrapped trees (depth 9, K bins, a third of slots per split); each row predicted."""
-    return _fit_and_predict(
-        flights,
-        RANDOM_FOREST,
-        lambda k: RandomForestRegressor(
-            featuresCol=FEATURES, labelCol=LABEL, numTrees=35, maxDepth=9,
-            maxBins=at_least_two(k), featureSubsetStrategy="onethird", seed=seed,
-        ),
-    )
+    return _tree_fit(flights, RANDOM_FOREST, seed)
 
 
 def boosted_trees_fit(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """15 rounds of gradient boosting (step 0.3, depth 5, K bins); each row predicted."""
-    return _fit_and_predict(
-        flights,
-        BOOSTED_TREES,
-        lambda k: GBTRegressor(
-            featuresCol=FEATURES, labelCol=LABEL, maxIter=15, stepSize=0.3, maxDepth=5,
-            maxBins=at_least_two(k), seed=seed,
-        ),
-    )
+    return _tree_fit(flights, BOOSTED_TREES, seed)
 
 
 def feature_importances(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """family, slot and importance of each feature slot in the three tree families.
 
-    Each family is fitted once on all its training rows with its single-fit
-    settings (a depth-5 tree with 32 bins; 35 trees of depth 9 with K bins; 15
-    boosting rounds of depth 5 with K bins). Importances sum to 1 per family.
+    Each family is fitted once on all its training rows with the settings of its
+    single fit. Importances sum to 1 per family.
     """
-    spark = flights.sparkSession
-    fits = (
-        (DECISION_TREE, lambda k: DecisionTreeRegressor(featuresCol=FEATURES, labelCol=LABEL, maxDepth=5, maxBins=32, seed=seed)),
-        (RANDOM_FOREST, lambda k: RandomForestRegressor(featuresCol=FEATURES, labelCol=LABEL, numTrees=35, maxDepth=9,
-                                                       maxBins=at_least_two(k), featureSubsetStrategy="onethird", seed=seed)),
-        (BOOSTED_TREES, lambda k: GBTRegressor(featuresCol=FEATURES, labelCol=LABEL, maxIter=15, stepSize=0.3, maxDepth=5,
-                                               maxBins=at_least_two(k), seed=seed)),
-    )
     rows = []
-    for family, make in fits:
-        data = keyed_partitions(family_rows(flights, family)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            k, fmodel = fit_features(data, family)
-            model = make(k).fit(fmodel.transform(data))
-        finally:
-            data.unpersist()
+    for family, make in _TREE_FITS.items():
+        _, model = _fit(flights, family, lambda k: make(k, seed))
         for slot, value in zip(family.slot_names, model.featureImportances.toArray()):
             rows.append((family.name, slot, float(value)))
-    return spark.createDataFrame(rows, "family string, slot string, importance double")
+    return flights.sparkSession.createDataFrame(rows, "family string, slot string, importance double")
 
 
 def scoring_drift_by_origin(flights: DataFrame, scoring: DataFrame) -> DataFrame:
@@ -374,8 +364,8 @@ def calibration_by_decile(scored: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def scored_validation_with_key(run: TrainingRun) -> DataFrame:
-    """Scored validation rows: modelling columns, prediction and the row key."""
-    return run.scored_validation().select(*MODELLING_COLUMNS, PREDICTION, ROW_KEY)
+    """Scored validation rows: modelling columns, prediction and the row key, from the run's cached rows."""
+    return run.scored_validation(cached=True).select(*MODELLING_COLUMNS, PREDICTION, ROW_KEY)
 
 
 # --- reference SQL (DuckDB dialect) -----------------------------------------

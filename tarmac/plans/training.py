@@ -77,8 +77,8 @@ class TrainingRun:
     origins: int
     feature_model: PipelineModel
     tuning: TuningResult
-    rows: DataFrame  # persisted modelling rows with validation and fold flags
-    featured: DataFrame  # rows with the family's features
+    source: DataFrame  # modelling rows with validation and fold flags, as scanned
+    rows: DataFrame  # the same rows, evenly partitioned and persisted
     train_rows: int
     validation_rows: int
     sample_fraction: float = 0.0
@@ -92,17 +92,14 @@ class TrainingRun:
         """Features and tuned model as one pipeline, which can be saved and loaded."""
         return PipelineModel([self.feature_model, self.model])
 
-    def validation(self) -> DataFrame:
-        """Validation rows with their features."""
-        return self.featured.where(F.col(VALIDATION))
+    def scored_validation(self, cached: bool = False) -> DataFrame:
+        """Validation rows scored by the tuned model (all feature columns kept).
 
-    def fitting(self) -> DataFrame:
-        """Fitting-side rows with their features and fold."""
-        return self.featured.where(~F.col(VALIDATION))
-
-    def scored_validation(self) -> DataFrame:
-        """Validation rows scored by the tuned model (all feature columns kept)."""
-        return self.model.transform(self.validation())
+        Scored straight from the scan, without a shuffle. ``cached`` reads the run's
+        persisted rows instead, for results that are computed before ``release()``.
+        """
+        rows = (self.rows if cached else self.source).where(F.col(VALIDATION))
+        return self.pipeline().transform(rows)
 
     def validation_view(self) -> DataFrame:
         """Scored validation rows as exposed to SQL: modelling columns, the family's
@@ -115,7 +112,7 @@ class TrainingRun:
 
     def metrics(self) -> DataFrame:
         """One row: the five validation metrics."""
-        return regression_metrics(self.scored_validation()).drop("rows")
+        return regression_metrics(self.scored_validation(cached=True)).drop("rows")
 
     def summary(self) -> DataFrame:
         """One row: family, origins, row counts, chosen parameters and metrics.
@@ -183,10 +180,10 @@ def train_evaluate(
     """
     fam = family if isinstance(family, ModelFamily) else family_by_name(family)
     check_fraction(sample_fraction)
-    rows = prepare_training_rows(flights, fam, sample_fraction, seed, validation_share, num_folds)
+    source = prepare_training_rows(flights, fam, sample_fraction, seed, validation_share, num_folds)
     # One shuffle on the unique row key: even partitions whatever the input
     # files, and fits that do not depend on how the input was split.
-    rows = keyed_partitions(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = keyed_partitions(source).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [rows]
     try:
         require_rows(rows, paths)
@@ -198,8 +195,7 @@ def train_evaluate(
         k, n_valid, n_all = int(stats["k"]), int(stats["v"]), int(stats["n"])
 
         feature_model = fam.features(k).fit(rows)
-        featured = feature_model.transform(rows)
-        fitting = featured.where(~F.col(VALIDATION))
+        fitting = feature_model.transform(rows.where(~F.col(VALIDATION)))
         tuning = cross_validate(fitting, fam, k, seed, num_folds, parallelism)
     except BaseException:
         for df in cached:
@@ -210,8 +206,8 @@ def train_evaluate(
         origins=k,
         feature_model=feature_model,
         tuning=tuning,
+        source=source,
         rows=rows,
-        featured=featured,
         train_rows=n_all - n_valid,
         validation_rows=n_valid,
         sample_fraction=sample_fraction,
