@@ -57,12 +57,14 @@ def regression_metrics(
     prediction: str = PREDICTION,
     label: str = LABEL,
     by: Sequence[str] = (),
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """rows and the five metrics, overall or per group of ``by`` columns."""
+    """rows and the five metrics, overall or per group of ``by`` columns, then any ``extra`` aggregates."""
     p = F.col(prediction).cast("double")
     y = F.col(label).cast("double")
-    agg = df.groupBy(*by).agg(*_partials(p, y))
-    return agg.select(*by, *_finals())
+    partials = _partials(p, y)
+    agg = df.groupBy(*by).agg(*partials, *extra)
+    return agg.select(*by, *_finals(), *agg.columns[len(by) + len(partials) :])
 
 
 def error_summary(

@@ -15,6 +15,8 @@ numbering pass must read the very same partitions, also after a lost executor.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -66,3 +68,14 @@ def global_row_number(
         .drop(_PID, _POSITION, "_offset")
     )
     return numbered, total
+
+
+def order_statistics(df: DataFrame, column: str, tie: str, ranks: Callable[[int], list[int]]) -> list:
+    """The exact values of ``column`` at some 0-based ranks in ascending order.
+
+    ``ranks`` gets the number of rows. ``tie`` is unique per row, as for ``global_row_number``.
+    """
+    numbered, total = global_row_number(df.select(column, tie), [column], tie)
+    wanted = ranks(total)
+    found = {r["row_number"]: r[column] for r in numbered.where(F.col("row_number").isin(wanted)).collect()}
+    return [found.get(rank) for rank in wanted]

@@ -10,14 +10,16 @@ write files put them in a fresh folder under the session's checkpoint folder
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import is_finite
 from tarmac.operators import prepare, randomness
 from tarmac.operators.features import ORIGIN_INDEX
+from tarmac.operators.ordering import checkpointed
 from tarmac.operators.models import BOOSTED_TREES, DECISION_TREE, LINEAR, RANDOM_FOREST
-from tarmac.plans import job_args, landed, modelling, reports, resumable
+from tarmac.plans import backtest, dry_run, job_args, landed, modelling, refresh, reports, resumable
 from tarmac.plans.sql import ORIGIN_SUMMARY_SQL, sql_over_scored
 from tarmac.plans.training import TrainingRun, train_evaluate
 from tarmac.schema import FLIGHT_COLUMN_NAMES, PREDICTION, ROW_KEY
@@ -179,6 +181,18 @@ def hourly_delay_profile_by_carrier(spark, root):
     return reports.hourly_delay_profile_by_carrier(flight_records(spark, root))
 
 
+def origin_spelling_variants(spark, root):
+    return reports.origin_spelling_variants(flight_records(spark, root))
+
+
+def inbound_aircraft_delay(spark, root):
+    return reports.inbound_aircraft_delay(flight_records(spark, root))
+
+
+def airport_linear_models(spark, root):
+    return modelling.airport_linear_models(flight_records(spark, root))
+
+
 def approx_delay_quantiles_by_origin(spark, root):
     return reports.approx_delay_quantiles_by_origin(flight_records(spark, root))
 
@@ -362,6 +376,10 @@ def calibration_by_decile(spark, root):
     return _with_run(spark, root, LINEAR, lambda run: modelling.calibration_by_decile(modelling.scored_validation_with_key(run)))
 
 
+def late_arrival_warnings(spark, root):
+    return _with_run(spark, root, LINEAR, lambda run: modelling.late_arrival_warnings(run.scored_validation_rows()))
+
+
 def sql_over_scored_validation(spark, root, statement: str = ORIGIN_SUMMARY_SQL):
     return _with_run(spark, root, LINEAR, lambda run: sql_over_scored(run.validation_view(), statement))
 
@@ -373,40 +391,76 @@ def batch_predict_flights(spark, root):
     """New flights scored by the tuned decision-tree family, unseen values included."""
     def use(run: TrainingRun) -> DataFrame:
         scored = run.score(scoring_flights(spark, root), table_path(root, "scoring_flights"))
-        return scored.select(
-            "Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin",
-            "DepTime", "DepDelay", "TaxiOut", PREDICTION,
-        )
+        return scored.select(*_NEW_FLIGHT_COLUMNS, PREDICTION)
 
     return _with_run(spark, root, DECISION_TREE, use)
 
 
-def _score_and_write(spark, root) -> tuple[DataFrame, str]:
-    path = work_dir(spark, "predictions")
+_NEW_FLIGHT_COLUMNS = ("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "DepTime", "DepDelay", "TaxiOut")
 
-    def use(run: TrainingRun) -> DataFrame:
-        scored = run.score(scoring_flights(spark, root), table_path(root, "scoring_flights"))
-        write_predictions_csv(scored, path)
-        return scored
 
-    return _with_run(spark, root, LINEAR, use), path
+def _scored_new(spark, root, run: TrainingRun) -> DataFrame:
+    return run.score(scoring_flights(spark, root), table_path(root, "scoring_flights"))
 
 
 def train_and_score_flights(spark, root):
-    """Default linear job, then new flights scored and written as a CSV folder."""
-    scored, _ = _score_and_write(spark, root)
-    return scored.select(
-        "Year", "Month", "DayofMonth", "DepTime", "UniqueCarrier", "FlightNum", "Origin",
-        "DepDelay", "TaxiOut", "ArrDelay", "DepHour", "DepMin", PREDICTION,
-    )
+    """Default linear job, then new flights scored once, written as a CSV folder and returned with all 32 columns."""
+    scored = _with_run(spark, root, LINEAR, lambda run: checkpointed(_scored_new(spark, root, run)))
+    write_predictions_csv(scored, work_dir(spark, "predictions"))
+    return scored
 
 
 def predictions_csv_export(spark, root):
     """Scored new flights written as CSV and read back with the 32-column schema."""
-    _, path = _score_and_write(spark, root)
+    path = work_dir(spark, "predictions")
+    _with_run(spark, root, LINEAR, lambda run: write_predictions_csv(_scored_new(spark, root, run), path))
     return read_predictions_csv(spark, path)
 
 
+def score_from_saved_model(spark, root):
+    """Saves the default job's features and model as one pipeline and scores new flights from the saved copy."""
+    path = work_dir(spark, "model")
+    _with_run(spark, root, LINEAR, lambda run: run.pipeline().save(path))
+    rows = prepare.require_rows(prepare.scoring_input(scoring_flights(spark, root)), table_path(root, "scoring_flights"))
+    return PipelineModel.load(path).transform(rows).select(*_NEW_FLIGHT_COLUMNS, PREDICTION)
+
+
+def arrival_delay_ranges(spark, root):
+    """New flights with the range of arrival delays that fits nine in ten held-out flights."""
+    ranged = lambda run: modelling.with_arrival_range(run, _scored_new(spark, root, run))
+    return _with_run(spark, root, LINEAR, ranged).select(*_NEW_FLIGHT_COLUMNS, PREDICTION, "low", "high")
+
+
+def explain_flight_forecasts(spark, root):
+    """New flights with what each input adds to the typical forecast."""
+    explained = lambda run: modelling.explained_forecasts(run, _scored_new(spark, root, run).select(*_NEW_FLIGHT_COLUMNS, PREDICTION))
+    return _with_run(spark, root, LINEAR, explained)
+
+
+def backtest_by_year(spark, root):
+    return backtest.backtest_by_year(flight_records(spark, root))
+
+
+def _refreshed_history(spark, root) -> str:
+    path = work_dir(spark, "history")
+    refresh.write_history(flight_records(spark, root), path)
+    refresh.refresh_history(path, landed_lines(spark, root))
+    return path
+
+
+def refresh_history_from_landings(spark, root):
+    """The flight history as a table split by year, with landed flights added; junk lines go to a side table."""
+    refresh.junk_lines(landed_lines(spark, root)).write.parquet(work_dir(spark, "junk-lines"))
+    return refresh.read_history(spark, _refreshed_history(spark, root))
+
+
+def promote_retrained_model(spark, root):
+    """Judges a model of the refreshed history against the current one and saves the better one."""
+    # Keys come from where rows are stored, so the table is read like any other flight table.
+    refreshed = read_flights_parquet(spark, _refreshed_history(spark, root))
+    return backtest.promote_retrained(flight_records(spark, root), refreshed, scoring_flights(spark, root), work_dir(spark, "model"))
+
+
 def scored_vs_actual_monitoring(spark, root):
     """Month by month: predictions for new flights against their actual delays once known."""
     def use(run: TrainingRun) -> DataFrame:
@@ -469,6 +523,10 @@ def job_argument_resolution(spark, root):
     return job_args.job_argument_resolution(submissions(spark, root))
 
 
+def submission_dry_run(spark, root):
+    return dry_run.submission_dry_run(submissions(spark, root), landed_lines(spark, root))
+
+
 def resume_batch_scoring(spark, root, name_prefix: str = "landing/2009/", out_dir: str | None = None):
     """Landed files of 2009 scored by the default linear job, a month at a time.
 

@@ -27,9 +27,12 @@ from tarmac.operators.features import (
     category_table,
     features_array,
     linear_slot_names,
+    origin_labels,
     scale_factor_table,
+    scale_stddevs,
 )
 from tarmac.operators.layout import keyed_partitions
+from tarmac.operators.least_squares import grouped_least_squares
 from tarmac.operators.metrics import error_summary
 from tarmac.operators.models import (
     BOOSTED_TREES,
@@ -39,7 +42,7 @@ from tarmac.operators.models import (
     ModelFamily,
     param_text,
 )
-from tarmac.operators.ordering import global_row_number
+from tarmac.operators.ordering import global_row_number, order_statistics
 from tarmac.operators.prepare import (
     DEP_HOUR_SQL,
     DEP_MIN_SQL,
@@ -363,6 +366,70 @@ def calibration_by_decile(scored: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
+#: Arrival delay in minutes from which a flight is late and its causes are recorded.
+LATE_MINUTES = 15
+
+
+def late_arrival_warnings(scored: DataFrame) -> DataFrame:
+    """Late flights warned of and missed, by the model and by trusting the departure delay.
+
+    Both forecasts warn from ``LATE_MINUTES`` on. One pass over the scored rows.
+    """
+    late = F.col(LABEL) >= LATE_MINUTES
+    forecasts = [("model", F.col(PREDICTION)), ("departure_delay", F.col("DepDelay").cast("double"))]
+    both = F.array(*[F.struct(F.lit(n).alias("forecast"), (v >= LATE_MINUTES).alias("warns")) for n, v in forecasts])
+    count = lambda condition, name: F.count(F.when(condition, F.lit(1))).alias(name)
+    warns = F.col("f.warns")
+    counts = scored.select(late.alias("late"), F.explode(both).alias("f")).groupBy(F.col("f.forecast").alias("forecast")).agg(
+        count(F.col("late") & warns, "late_warned"), count(F.col("late") & ~warns, "late_missed"),
+        count(~F.col("late") & warns, "false_alarms"), count(~F.col("late") & ~warns, "quiet"),
+    )
+    share = lambda other: F.try_divide(F.col("late_warned"), F.col("late_warned") + F.col(other))
+    return counts.withColumn("precision", share("false_alarms")).withColumn("recall", share("late_missed"))
+
+
+def error_range(run: TrainingRun, outside: int = 20) -> tuple[float | None, float | None]:
+    """Errors (label minus prediction) that at most one in ``outside`` validation rows lies below, or above."""
+    errors = scored_validation_with_key(run).select((F.col(LABEL) - F.col(PREDICTION)).alias("error"), ROW_KEY)
+    return tuple(order_statistics(errors, "error", ROW_KEY, lambda n: [n // outside, n - 1 - n // outside]))
+
+
+def with_arrival_range(run: TrainingRun, scored: DataFrame) -> DataFrame:
+    """``scored`` with ``low`` and ``high``, between which nine in ten held-out flights arrived."""
+    low, high = (F.lit(e).cast("double") for e in error_range(run))
+    return scored.withColumn("low", F.col(PREDICTION) + low).withColumn("high", F.col(PREDICTION) + high)
+
+
+def explained_forecasts(run: TrainingRun, scored: DataFrame) -> DataFrame:
+    """What each input adds to a linear run's ``typical`` prediction, in minutes.
+
+    ``scored`` holds predictions of that run. Parts compare an input with its mean
+    over all training rows; an unseen origin has the weight 0.
+    """
+    scales = scale_stddevs(run.feature_model)
+    weights = [float(w) / s if s else 0.0 for w, s in zip(run.model.coefficients.toArray(), scales)]
+    labels = origin_labels(run.feature_model)
+    spark = scored.sparkSession
+    origins = spark.createDataFrame([*zip(labels, weights[1 : 1 + len(labels)])], "Origin string, origin_weight double")
+    inputs = {"DepTime": weights[0], "DepDelay": weights[-2], "TaxiOut": weights[-1]}
+    means = run.rows.join(origins, "Origin").agg(*[F.avg(c).alias(c) for c in (*inputs, "origin_weight")]).first()
+    typical = float(run.model.intercept) + means["origin_weight"] + sum(w * means[c] for c, w in inputs.items())
+    part = lambda c: ((F.col(c) - means[c]) * inputs[c])
+    return scored.join(origins, "Origin", "left").select(
+        *scored.columns, F.lit(typical).alias("typical"), part("DepTime").alias("from_dep_time"),
+        (F.coalesce("origin_weight", F.lit(0.0)) - means["origin_weight"]).alias("from_origin"),
+        part("DepDelay").alias("from_dep_delay"), part("TaxiOut").alias("from_taxi_out"),
+    )
+
+
+def airport_linear_models(flights: DataFrame) -> DataFrame:
+    """A least-squares model of the arrival delay for each origin; null where it is not unique."""
+    inputs = {"DepTime": "dep_time_slope", "DepDelay": "dep_delay_slope", "TaxiOut": "taxi_out_slope"}
+    fits = grouped_least_squares(training_rows(flights), "Origin", [*inputs], LABEL)
+    names = ("intercept", *inputs.values())
+    return fits.select("Origin", "rows", *[F.get("weights", i).alias(n) for i, n in enumerate(names)], "r2")
+
+
 def scored_validation_with_key(run: TrainingRun) -> DataFrame:
     """Scored validation rows: modelling columns, prediction and the row key, from the run's cached rows."""
     return run.scored_validation(cached=True).select(*MODELLING_COLUMNS, PREDICTION, ROW_KEY)

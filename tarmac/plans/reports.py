@@ -255,6 +255,46 @@ def hourly_delay_profile_by_carrier(flights: DataFrame) -> DataFrame:
     )
 
 
+def origin_spelling_variants(flights: DataFrame) -> DataFrame:
+    """Origins whose code is spelled in several ways, by case or by spaces around it, with their rows.
+
+    Every spelling counts as an airport of its own in the models.
+    """
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    spelled = training_rows(flights).groupBy("Origin").agg(F.count(F.lit(1)).alias("rows"))
+    spelled = spelled.withColumn("airport", F.translate(F.trim("Origin"), lower, upper))
+    airports = spelled.groupBy("airport").agg(F.sum("rows").alias("airport_rows"), F.count("Origin").alias("spellings"))
+    return spelled.join(airports.where("spellings > 1"), "airport").select("airport", "Origin", "rows", "airport_rows")
+
+
+#: Tail numbers that name no aircraft.
+NO_AIRCRAFT = ("", "0", "000000", "UNKNOW")
+
+
+def inbound_aircraft_delay(flights: DataFrame) -> DataFrame:
+    """Training flights with the time and delay of their aircraft's last landing before, on the same day.
+
+    Landings after midnight do not count. Landings and departures of one aircraft and
+    day pass by in order of time, so no flight is paired with all others.
+    """
+    day = ("TailNum", "Year", "Month", "DayofMonth")
+    known = ~F.col("TailNum").isin(*NO_AIRCRAFT)
+    arrived = F.when(F.col("ArrTime").rlike("^[0-9]+$"), F.col("ArrTime")).try_cast("int")
+    landing = F.struct(arrived.alias("at"), F.col("ArrDelay").alias("delay"))
+    landings = flights.where(known & is_finite("ArrDelay") & (arrived > F.col("DepTime"))).select(
+        *day, landing.alias("landing"), arrived.alias("at")
+    ).distinct()
+    kept = F.struct("Origin", "DepTime", "DepDelay", "TaxiOut", "ArrDelay")
+    departures = training_rows(flights).select(*day, kept.alias("flight"), F.col("DepTime").alias("at"))
+    passed = Window.partitionBy(*day).orderBy("at", F.col("flight").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    events = departures.where(known).unionByName(landings, allowMissingColumns=True).withColumn("last", F.max("landing").over(passed))
+    served = events.where(F.col("flight").isNotNull()).select(*day, "flight", "last")
+    rest = departures.where(~F.coalesce(known, F.lit(False))).select(*day, "flight")
+    return served.unionByName(rest, allowMissingColumns=True).select(
+        "Year", "Month", "DayofMonth", "TailNum", "flight.*", F.col("last.at").alias("inbound_arr_time"), F.col("last.delay").alias("inbound_arr_delay")
+    )
+
+
 def taxi_out_by_origin_hour(flights: DataFrame) -> DataFrame:
     """Mean and maximum taxi-out by origin and derived departure hour."""
     rows = training_rows(flights).withColumn("DepHour", dep_hour("DepTime"))
@@ -445,3 +485,25 @@ SELECT UniqueCarrier, {DEP_HOUR_SQL} AS DepHour, COUNT(*) AS flights, AVG(ArrDel
        AVG(DepDelay) AS mean_dep_delay, AVG(CASE WHEN ArrDelay >= 15 THEN 1.0 ELSE 0.0 END) AS late_share
 FROM ({TRAINING_ROWS_SQL}) GROUP BY ALL
 """
+
+ORIGIN_SPELLING_VARIANTS_SQL = f"""
+SELECT airport, Origin, rows, airport_rows FROM (
+  SELECT Origin, COUNT(*) AS rows, SUM(COUNT(*)) OVER (PARTITION BY airport) AS airport_rows,
+         COUNT(*) OVER (PARTITION BY airport) AS spellings, airport
+  FROM (SELECT *, translate(trim(Origin, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS airport
+        FROM ({TRAINING_ROWS_SQL}))
+  GROUP BY airport, Origin)
+WHERE spellings > 1
+"""
+
+INBOUND_AIRCRAFT_DELAY_SQL = f"""
+WITH t AS (SELECT *, row_number() OVER () AS id FROM ({TRAINING_ROWS_SQL})),
+l AS (SELECT TailNum, Year, Month, DayofMonth, ArrDelay, TRY_CAST(ArrTime AS INTEGER) AS at FROM flight_records
+      WHERE isfinite(ArrDelay) AND regexp_full_match(ArrTime, '[0-9]+') AND TRY_CAST(ArrTime AS INTEGER) > DepTime
+        AND TailNum NOT IN ('', '0', '000000', 'UNKNOW')),
+best AS (SELECT t.id, MAX({{'at': l.at, 'delay': l.ArrDelay}}) AS m
+         FROM t JOIN l USING (TailNum, Year, Month, DayofMonth) WHERE l.at <= t.DepTime GROUP BY t.id)
+SELECT Year, Month, DayofMonth, TailNum, Origin, DepTime, DepDelay, TaxiOut, ArrDelay,
+       m.at AS inbound_arr_time, m.delay AS inbound_arr_delay
+FROM t LEFT JOIN best USING (id)
+"""
