@@ -115,9 +115,9 @@ def is_main(tree, features: tuple) -> bool:
     return tree
 
 
-# Comments, then elements whose content is no text, then any other tag.
+# Comments, then elements whose content is no markup and ends with their end tag or the page, then any other tag.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|head|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?][^>]*+>",
     re.I | re.S,
 )
@@ -125,6 +125,8 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data dfn del em font i img ins kbd mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+# Their content is no text. Without an end tag they hide nothing.
+_HIDDEN = frozenset("noscript template svg iframe".split())
 _NESTING = frozenset("article aside body div footer form header main nav section ul ol dl table select button fieldset dialog".split())
 _ASIDE_TAGS = frozenset("aside footer form nav select button fieldset dialog".split())
 _ASIDE_NAMES = re.compile(
@@ -173,9 +175,10 @@ def _asides(parents: list[int], kinds: list[str], words: list[int]) -> list[bool
 def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     """The page's non-empty text blocks: text, words, linked words, in an aside, in an article."""
     blocks, pieces, linked = [], [], 0
-    open_tags: list[tuple[str, int, bool]] = []  # tag, innermost marked element, in an article
+    open_tags: list[tuple[str, int, int]] = []  # tag, innermost marked element, in main (1) or in an article (2)
     parents, kinds, held = [0], ["page"], [0]  # the page and its marked elements
-    link, at = False, 0
+    link, at, hidden = False, 0, ""
+    last_ends: dict[str, int] = {}  # where hidden elements end for the last time
 
     def add(raw: str) -> None:
         nonlocal linked
@@ -187,16 +190,25 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     def close() -> None:
         nonlocal pieces, linked
         if text := " ".join("".join(pieces).split()):
-            _, mark, article = open_tags[-1] if open_tags else ("", 0, False)
+            _, mark, article = open_tags[-1] if open_tags else ("", 0, 0)
             count = text.count(" ") + 1
             held[mark] += count
-            blocks.append((text, count, min(linked, count), mark, int(article)))
+            blocks.append((text, count, min(linked, count), mark, article))
         pieces, linked = [], 0
 
     for tag in _MARKUP.finditer(page):
+        ends, name = tag[2], (tag[3] or "").lower()
+        if hidden:
+            if ends and name == hidden:
+                hidden, at = "", tag.end()
+            continue
         add(page[at : tag.start()])
         at = tag.end()
-        ends, name = tag[2], (tag[3] or "").lower()
+        if name in _HIDDEN and not ends and not tag[4].endswith("/"):
+            if name not in last_ends:
+                last_ends[name] = max((m.start() for m in re.finditer(rf"</{name}\b[^>\"']*>", page, re.I)), default=-1)
+            hidden = name if last_ends[name] >= at else ""
+            continue
         if name == "a":
             link = not ends
         elif name == "br":
@@ -212,7 +224,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
             if depth is not None:
                 del open_tags[depth:]
         elif not tag[4].endswith("/"):
-            _, mark, article = open_tags[-1] if open_tags else ("", 0, False)
+            _, mark, article = open_tags[-1] if open_tags else ("", 0, 0)
             names = [n.strip("\"'") for n in _NAMES.findall(tag[4])] if name != "body" else []
             own = ["article"] if name in ("article", "main") else []
             if name in _ASIDE_TAGS - {"form"} or (name == "header" and not article) or any(map(_REPLIES.search, names)):
@@ -224,11 +236,15 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
                 kinds.append(kind)
                 held.append(0)
                 mark = len(kinds) - 1
-            open_tags.append((name, mark, article or name in ("article", "main")))
-    add(page[at:])
+            open_tags.append((name, mark, max(article, {"main": 1, "article": 2}.get(name, 0))))
+    if not hidden:
+        add(page[at:])
     close()
     aside = _asides(parents, kinds, held)
-    return [(text, count, links, int(aside[mark]), article) for text, count, links, mark, article in blocks]
+    # Where main holds an article, the rest of it is as good as outside.
+    inside = lambda part: sum(count for _, count, _, mark, article in blocks if article == part and not aside[mark])
+    least = 2 if inside(2) > inside(1) else 1
+    return [(text, count, links, int(aside[mark]), int(article >= least)) for text, count, links, mark, article in blocks]
 
 
 def main_blocks(page: str) -> list[str]:

@@ -50,7 +50,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_PHONE = re.compile(r"\(?[0-9]{3,5}\)?(?:[ -][0-9]{2,4}){2,4}(?![0-9])")
 _ACCOUNT = re.compile(r"[0-9]{8,12}")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -76,6 +77,33 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             free = found.end()
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid IBANs. A capitalised word that follows one is given back."""
+    free = 0
+    for start in _IBAN_START.finditer(text):
+        if start.start() < free or not (found := _IBAN.match(text, start.start())):
+            continue
+        part = found.group()
+        while len(code := part.replace(" ", "")) >= 15:
+            if len(code) <= 34 and mod97(code):
+                free = start.start() + len(part)
+                yield start.start(), free
+                break
+            part = part.rpartition(" ")[0]
+
+
+def _apart(matches: Iterator[re.Match], taken: list[tuple[str, int, int]]) -> list[re.Match]:
+    """The matches, in order, that overlap no span in ``taken``."""
+    spans = sorted((start, end) for _, start, end in taken)
+    apart, i, reach = [], 0, 0  # the furthest end of all spans that start before the match ends
+    for m in matches:
+        while i < len(spans) and spans[i][0] < m.end():
+            reach, i = max(reach, spans[i][1]), i + 1
+        if reach <= m.start():
+            apart.append(m)
+    return apart
+
+
 def _digits(part: str) -> str:
     return "".join(c for c in part if "0" <= c <= "9")
 
@@ -99,14 +127,11 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
                 if 9 <= len(_digits(m.group())) <= 15:
                     taken.append(("phone", m.start(), m.end()))
         for kind, pattern in (("local_phone", _LOCAL_PHONE), ("account", _ACCOUNT)):
-            for m in pattern.finditer(part):
-                if not any(s < m.end() and m.start() < e for _, s, e in taken):
-                    taken.append((kind, m.start(), m.end()))
+            taken += [(kind, m.start(), m.end()) for m in _apart(pattern.finditer(part), taken)]
         for kind, start, end in taken:
             yield kind, base + start, base + end
-    for m in _IBAN.finditer(text):
-        if 15 <= len(code := m.group().replace(" ", "")) <= 34 and mod97(code):
-            yield "iban", m.start(), m.end()
+    for start, end in _ibans(text):
+        yield "iban", start, end
 
 
 def _spans(text: str) -> list[dict]:

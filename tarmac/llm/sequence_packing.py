@@ -2,8 +2,8 @@
 
 A document's token ids end with a separator. Only documents longer than a
 sequence are cut; their first piece takes the remainder, the others fill a
-sequence each. The remaining pieces are dealt evenly into bounded groups. In a
-group the longest piece goes first, each into the open sequence where the least
+sequence each. The remaining pieces are dealt evenly into bounded groups, or into
+ranges of neighbours where documents have an order to keep. In a group the longest piece goes first, each into the open sequence where the least
 capacity is left: tokens, documents and attention cost (the square of a piece's
 length) are the dimensions of one vector, and every one must suffice.
 
@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.byte_pairs import encoder
 from tarmac.llm.stores import stored
+from tarmac.operators.ordering import global_row_number
 
 SEPARATOR = b"\0\0\0\0"
 #: Pieces that one task packs together. A group leaves about one sequence part empty.
 GROUP_PIECES = 8192
+#: The same for documents in order: a sequence's pieces stand at most so far apart.
+ORDERED_PIECES = 1024
 
 
 @dataclass(frozen=True)
@@ -93,21 +96,35 @@ def best_fit(lengths: np.ndarray, capacity: Capacity = Capacity()) -> tuple[np.n
     return bins, offsets
 
 
-def packed(docs: DataFrame, tokenizer_dir: str, capacity: Capacity = Capacity()) -> DataFrame:
-    """One row per piece of every document: where it starts, and its sequence and offset there."""
-    found = docs.select(docs["doc_id"], F.explode(pieces(docs["text"], tokenizer_dir, capacity.tokens)).alias("p"))
-    table = stored(found.select("doc_id", "p.*", F.monotonically_increasing_id().alias("sequence_id")), "pieces")
+def packed(docs: DataFrame, tokenizer_dir: str, capacity: Capacity = Capacity(), order: Column | None = None) -> DataFrame:
+    """One row per piece of every document: where it starts, and its sequence and offset there.
+
+    With ``order``, the numbers of sequences follow that order of the documents, but for
+    neighbours in a range of ``ORDERED_PIECES``.
+    """
+    found = docs.select(
+        docs["doc_id"], (F.lit(0) if order is None else order).alias("place"),
+        F.explode(pieces(docs["text"], tokenizer_dir, capacity.tokens)).alias("p"),
+    )
+    table = stored(found.select("doc_id", "place", "p.*", F.monotonically_increasing_id().alias("sequence_id")), "pieces")
     full = (F.col("length") == capacity.tokens) & F.lit(capacity.attention >= capacity.tokens**2)
-    groups = max(1, -(-table.where(~full).count() // GROUP_PIECES))
+    if order is None:
+        groups = max(1, -(-table.where(~full).count() // GROUP_PIECES))
+        group = F.pmod(F.xxhash64("sequence_id"), F.lit(groups))
+    else:
+        table, _ = global_row_number(table, ["place", "piece"], "sequence_id", name="number")
+        table = table.withColumn("sequence_id", F.col("number")).drop("number")
+        group = F.floor(F.col("sequence_id") / ORDERED_PIECES)
+    table = table.drop("place")
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "sequence_id"], ascending=[False, True], ignore_index=True)
         bins, group["offset"] = best_fit(group["length"].to_numpy(), capacity)
-        # A sequence is named for its first piece.
-        group["sequence_id"] = group["sequence_id"].groupby(bins).transform("first")
+        # A sequence is named for one of its pieces.
+        group["sequence_id"] = group["sequence_id"].groupby(bins).transform("min")
         return group.drop(columns="group")
 
-    dealt = table.where(~full).withColumn("group", F.pmod(F.xxhash64("sequence_id"), F.lit(groups)))
+    dealt = table.where(~full).withColumn("group", group)
     kind = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
     rest = dealt.groupBy("group").applyInPandas(pack, kind)
     return table.where(full).withColumn("offset", F.lit(0).cast("long")).unionByName(rest)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tarmac.sources.sinks import work_dir
 
@@ -16,3 +18,16 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def reading_order(frame: DataFrame) -> Column:
+    """Sorts rows as they stand in the files of ``frame``, or as they come if it is no plain file scan.
+
+    A sorted table keeps its order in the names of its files and in the rows of each.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        frame.select(place)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return place

@@ -1,4 +1,10 @@
+import html
+import random
+
+from pyspark.sql import functions as F
+
 from tarmac.llm.page_text import main_blocks, main_text
+from tests.llm.texts import prose
 
 # A made-up page with everything that is not main text.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="home">
@@ -34,8 +40,39 @@ def test_wrappers_of_the_whole_page_are_no_asides():
     assert main_blocks(f"<div>{long}</div><div>{long}</div>{replies}") == [long, long]
 
 
+def test_missing_end_tags_hide_no_article():
+    for tag in ("</head>", "</title>", "</body></html>"):
+        page = PAGE.replace(tag, "") if tag != "</title>" else PAGE.replace("<title>T</title>", "<svg/><iframe>")
+        assert main_blocks(page) == main_blocks(PAGE)
+    assert main_blocks(PAGE.replace("<article>", "<svg width='1'><text>no</text></svg><article><noscript>no</noscript>")) == main_blocks(PAGE)
+
+
+def test_links_beside_the_article_in_main_are_left_out():
+    links = "<ul>" + "".join(f"<li><a href='{i}'>Story {i}</a></li>" for i in range(5)) + "</ul>"
+    page = PAGE.replace("<article>", "<main><article>").replace("</article>", f"</article>{links}</main>")
+    assert main_blocks(page) == main_blocks(PAGE)
+
+
+def test_articles_come_back_from_pages_built_around_them():
+    pick = random.Random(5)
+    sentence = lambda: " ".join(prose(pick.randrange(10**6), pick.randrange(6, 30))).capitalize() + "."
+    around = [
+        "<nav><a href='/'>Home</a><a>News</a></nav>", "<aside><p>{}</p></aside>", "<div class='advert'>{}</div>",
+        "<header><a href='/'>Site</a></header>", "<form><label>Mail</label></form>", "<script>{}</script>", "<svg><title>{}</title></svg>",
+    ]
+    for _ in range(200):
+        article = [sentence() for _ in range(pick.randrange(2, 12))]
+        inside = "".join(f"<p>{html.escape(p)}" + pick.choice(["", "</p>", "</p>\n", "<!-- {} -->"]) for p in article)
+        before, after = ("".join(pick.sample(around, 3)).replace("{}", sentence()) for _ in range(2))
+        head = pick.choice(["", "<head><meta charset='utf-8'>", "<head><title>T</title></head>", "<title>T</title>"])
+        outer = pick.choice(["article", "main"])
+        page = f"<html>{head}<body>{before}<{outer}>{inside}</{outer}>{after}" + pick.choice(["", "</body></html>"])
+        assert main_blocks(page) == article
+
+
 def test_odd_pages(spark):
-    pages = [None, "", "no markup but a sentence that is long enough to count as text of its own on a page", "<p>" * 20_000, "<a title='x " * 3000, "<" * 50_000]
-    table = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")
+    pages = [None, "", "no markup but a sentence that is long enough to count as text of its own on a page", "<p>" * 20_000, "<a title='x " * 3000, "<" * 50_000, "<svg>" * 50_000]
+    table = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string").withColumn("text", F.lit("clash"))
     got = [r[0] for r in table.select(main_text(table["html"])).collect()]
     assert got[:4] == ["", "", pages[2], ""] and None not in got
+    assert table.limit(0).select(main_text(table["html"])).count() == 0

@@ -1,4 +1,5 @@
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -51,7 +52,22 @@ def test_checksums_confirm_and_context_decides():
     assert kinds("the ratio 030 1234 5678") == []
 
 
+def test_words_in_capitals_do_not_hide_an_iban():
+    found = lambda text: [text[s["start"] : s["end"]] for s in _spans(text) if s["kind"] == "iban"]
+    assert found("BE68 5390 0754 7034 EUR") == found("BE68 5390 0754 7034, EUR") == ["BE68 5390 0754 7034"]
+    both = ["BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"]
+    assert found(" ".join(both)) == both and found("BE68539007547034 NOW PAY IT") == ["BE68539007547034"]
+
+
+def test_a_megabyte_of_numbers_takes_linear_time():
+    for part in ("12345678 ", "4111 1111 1111 1111 account 12345678 ", "AB12 CD34 "):
+        start = time.process_time()
+        _spans(part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 20
+
+
 def test_odd_rows_have_no_spans(spark):
-    docs = documents(spark, [TEXTS[0]])
+    docs = documents(spark, [TEXTS[0]]).withColumn("spans", F.lit("clash"))
+    assert docs.limit(0).select(personal_data(docs["text"])).count() == 0
     found = docs.select(F.size(personal_data(docs["text"])).alias("n"))
     assert sorted(r["n"] for r in found.collect()) == [0] * 9 + [3]

@@ -2,10 +2,13 @@ import os
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tarmac.llm import sequence_packing
 from tarmac.llm.byte_pairs import encoder
 from tarmac.llm.sequence_packing import Capacity, best_fit, packed
+from tarmac.llm.stores import reading_order, stored
 from tests.llm.texts import ODD, documents, prose
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -47,6 +50,21 @@ def test_pieces_rebuild_every_document_and_fill_sequences(spark):
     assert len(sequences) <= -(-sum(r["length"] for r in got) // 2048) + 2
 
 
+def test_sequences_follow_the_order_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "ORDERED_PIECES", 50)
+    texts = [" ".join(prose(i, 1 + 37 * i % 900)) for i in range(400)]
+    docs = stored(documents(spark, texts, odd=False).withColumn("place", F.lit("clash")).orderBy(-F.col("doc_id")), "docs")
+    got = packed(docs, FOLDER, order=reading_order(docs)).collect()
+    assert {r["doc_id"] for r in got} == set(range(400))
+    first, last = {}, {}
+    for r in got:
+        first[r["sequence_id"]] = min(first.get(r["sequence_id"], 400), 399 - r["doc_id"])
+        last[r["sequence_id"]] = max(last.get(r["sequence_id"], 0), 399 - r["doc_id"])
+    assert all(last[s] - first[s] < 50 for s in first)
+    numbers = sorted(first)
+    assert all(first[b] > last[a] - 50 for a, b in zip(numbers, numbers[1:]))
+
+
 def test_every_capacity_holds():
     lengths = np.sort(np.random.default_rng(1).integers(1, 60, 400))[::-1]
     capacity = Capacity(tokens=100, documents=4, attention=4000)
