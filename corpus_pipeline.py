@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import line_dedup, sequence_packing, shingle_join, source_mixing, toxicity
-from tarmac.llm.stores import stored
+from tarmac.llm.stores import reading_order, stored
 from tarmac.llm.text_columns import word_count
 from tarmac.sources.flights import table_path
 
@@ -52,8 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's tokens in training sequences of 2048."""
-    return sequence_packing.packed(docs, os.environ["TOKENIZER_DIR"])
+    """Places every document's tokens in training sequences of 2048, numbered in the curriculum's order."""
+    return sequence_packing.packed(docs, os.environ["TOKENIZER_DIR"], order=reading_order(docs))
 
 
 STAGES = [
