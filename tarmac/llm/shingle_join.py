@@ -14,7 +14,9 @@ keys that any two linking sets must share:
 The boundary between small and large is the size up to which subsets are the
 fewer keys. Sets that meet form clusters, in which inverted lists are scanned to
 count every overlap, tile by tile, so a large family of near copies is split over
-many tasks. Only the links that connect a tile's members leave it.
+many tasks. A cluster's members are first compared with one block of them, and only
+those that do not link to its main group are then compared with all others. Only the
+links that connect a tile's members leave it.
 """
 
 from __future__ import annotations
@@ -130,8 +132,8 @@ def _node(digest: bytes) -> int:
     return int.from_bytes(digest[:8], "little", signed=True)
 
 
-def _linked(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> np.ndarray:
-    """For sets given by size and their hashes end to end: each one's least linked member, by links within."""
+def _link_matrix(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of some sets link, given by size and with their hashes end to end."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
     _, column, count = np.unique(hashes, return_inverse=True, return_counts=True)
     shared = count[column] > 1
@@ -147,9 +149,14 @@ def _linked(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> np.ndarray:
         overlap += lists @ lists.T
     links = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
     np.fill_diagonal(links, True)
-    least = np.arange(len(sizes))
+    return links
+
+
+def _least_linked(links: np.ndarray) -> np.ndarray:
+    """The least member that links within the matrix lead to, for each member."""
+    least = np.arange(len(links))
     while True:
-        lower = np.where(links, least[None, :], len(sizes)).min(axis=1)
+        lower = np.where(links, least[None, :], len(links)).min(axis=1)
         lower = lower[lower]
         if (lower == least).all():
             return least
@@ -251,19 +258,51 @@ def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int,
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("member"))).select("expected", "root", listed("text").alias("s"))
     full = texts.where("s.set = expected").select("root", "s.*").dropDuplicates(["set"])
 
+    # One block of each cluster stands for it. Everything is compared with this block, and
+    # members that link to its main group need no comparison among themselves.
     sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     placed = full.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("block")) | (F.col("blocks") == 1))
-    tiles = placed.withColumn("other", F.explode(others)).select(
-        "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set", "hashes"
-    )
+    placed = stored(placed, "cluster-sets")
+    own = F.array("block")
+    first = placed.withColumn("tile", F.explode(F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)))
+    fields = "a binary, b binary"
 
-    def scan(tile: pa.Table) -> pa.Table:
-        tile = tile.combine_chunks()
-        names = tile["set"].to_pylist()
+    def table(pairs: list[tuple[bytes, bytes | None]]) -> pa.Table:
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()), "b": pa.array([b for _, b in pairs], pa.binary())})
+
+    def matrix(tile: pa.Table) -> tuple[list[bytes], np.ndarray]:
         lists = tile["hashes"].combine_chunks()
-        least = _linked(lists.value_lengths().to_numpy(), lists.flatten().to_numpy(), percent)
+        return tile["set"].to_pylist(), _link_matrix(lists.value_lengths().to_numpy(), lists.flatten().to_numpy(), percent)
+
+    def represent(tile: pa.Table) -> pa.Table:
+        """Links of a block to the first one, and with a null ``b`` the members that are still to be compared."""
+        # In a fixed order, every tile finds the same main group in the first block.
+        tile = tile.combine_chunks().sort_by([("block", "ascending"), ("set", "ascending")])
+        names, links = matrix(tile)
+        least = _least_linked(links)
         pairs = [(names[i], names[j]) for i, j in enumerate(least) if i != j]
-        return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()), "b": pa.array([b for _, b in pairs], pa.binary())})
+        standing = int(np.count_nonzero(tile["block"].to_numpy() == 0))
+        if standing < len(names):
+            groups = _least_linked(links[:standing, :standing])
+            main = np.bincount(groups, minlength=1).argmax() if standing else -1
+            settled = least == least[main] if standing else np.zeros(len(names), bool)
+            pairs += [(names[i], None) for i in range(standing, len(names)) if not settled[i]]
+        return table(pairs)
 
-    return tiles.groupBy("root", "i", "j").applyInArrow(scan, "a binary, b binary")
+    def scan(tile: pa.Table) -> pa.Table:
+        names, links = matrix(tile.combine_chunks())
+        return table([(names[i], names[j]) for i, j in enumerate(_least_linked(links)) if i != j])
+
+    found = stored(first.groupBy("root", "tile").applyInArrow(represent, fields), "cluster-links")
+    # What is left meets all members but those of the first block.
+    left = found.where(F.col("b").isNull()).select(F.col("a").alias("set")).join(placed, "set")
+    counts = left.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    left = left.join(counts, "root").select(
+        "root", F.pmod(F.xxhash64("set", F.lit(1)), "parts").cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)).alias("tile"), "set", "hashes",
+    )
+    others = placed.where(F.col("block") > 0).join(counts, "root").select(
+        "root", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("block").alias("tile"), "set", "hashes"
+    )
+    both = left.unionByName(others)
+    return found.where(F.col("b").isNotNull()).unionByName(both.groupBy("root", "part", "tile").applyInArrow(scan, fields))

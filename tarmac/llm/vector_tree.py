@@ -184,24 +184,34 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
 
 def _compared(filed: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best rows for each query over the leaves it asks for."""
-    sizes = filed.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    sizes = F.broadcast(sizes)  # one row per leaf of a tree of fixed size
-    held = filed.join(sizes, "leaf").select("leaf", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), "vec_id", "vector")
-    parts = sizes.select(F.col("leaf").alias("in_leaf"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("in_block"))
-    sought = asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("leaf").alias("wanted"))
-    sought = sought.join(F.broadcast(parts), F.col("wanted") == F.col("in_leaf")).select("in_leaf", "in_block", "query_id", "query")
+    """The ``k`` best rows for each query over the leaves it asks for.
+
+    In a leaf, every block of rows meets every block of queries.
+    """
+    asked = stored(asked, "queries")
+    count = lambda rows, name: rows.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+    # One row per leaf of a tree of fixed size.
+    sizes = F.broadcast(count(filed, "blocks").join(count(asked, "parts"), "leaf"))
+    block = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    held = filed.join(sizes, "leaf").select("leaf", block("blocks").alias("block"), every("parts").alias("part"), "vec_id", "vector")
+    sought = asked.join(sizes, "leaf").select(
+        F.col("leaf").alias("in_leaf"), every("blocks").alias("in_block"), block("parts").alias("of_part"),
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
+    )
 
     def compare(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        owners, found, scores = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
         if len(rows) and len(queries):
             ids, points = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
             for own, query in zip(queries["query_id"], queries["query"]):
-                at, scores = _best(ids, points, own, np.asarray(query), k)
-                out.append(pd.DataFrame({"query_id": own, "vec_id": ids[at], "score": scores}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                at, near = _best(ids, points, own, np.asarray(query), k)
+                owners.append(np.full(len(at), own))
+                found.append(ids[at])
+                scores.append(near)
+        return pd.DataFrame({"query_id": np.concatenate(owners), "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
 
-    near = held.groupBy("leaf", "block").cogroup(sought.groupBy("in_leaf", "in_block")).applyInPandas(
+    near = held.groupBy("leaf", "block", "part").cogroup(sought.groupBy("in_leaf", "in_block", "of_part")).applyInPandas(
         compare, "query_id long, vec_id long, score double"
     )
     entry = F.struct((-F.col("score")).alias("far"), "vec_id")

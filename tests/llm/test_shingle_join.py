@@ -39,8 +39,9 @@ def families():
     return texts
 
 
-@pytest.mark.parametrize(("percent", "width"), [(85, 4), (80, 5)])
-def test_equals_comparing_every_pair(spark, percent, width):
+@pytest.mark.parametrize(("percent", "width", "block"), [(85, 4, 256), (80, 5, 3)])
+def test_equals_comparing_every_pair(spark, monkeypatch, percent, width, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
     texts = families()
     docs = documents(spark, texts).withColumn("component_id", F.lit("clash"))
     got = sorted(map(tuple, linked_documents(docs, percent, width).collect()), key=str)
@@ -68,6 +69,23 @@ def test_a_large_family_is_split_into_tiles(spark, monkeypatch):
     assert {r["component_id"] for r in got if r["doc_id"] == 60} == {60}
 
 
+def test_a_cluster_of_several_groups(spark, monkeypatch):
+    """All texts share passages, and so meet, but only some link."""
+    monkeypatch.setattr(shingle_join, "BLOCK", 4)
+    monkeypatch.setattr(shingle_join, "components", lambda edges: one_cluster(components(edges)))
+    texts = []
+    for seed in range(9):
+        base = prose(seed, 60)
+        texts += [" ".join(base[:i] + [f"x{i}"] + base[i + 1 :]) for i in range(seed + 1)]
+    got = sorted(map(tuple, linked_documents(documents(spark, texts, odd=False), 85, 4).collect()), key=str)
+    assert got == plain(list(enumerate(texts)), 85, 4)
+
+
+def one_cluster(found):
+    """Puts all that meet into one cluster; later calls, on links between sets, stay as they are."""
+    return found.withColumn("root", F.lit(0).cast("long")) if found.schema["root"].dataType.simpleString() == "bigint" else found
+
+
 def test_empty_table(spark):
     assert linked_documents(documents(spark, [], odd=False)).count() == 0
 
