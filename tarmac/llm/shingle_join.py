@@ -304,5 +304,6 @@ def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int,
     others = placed.where(F.col("block") > 0).join(counts, "root").select(
         "root", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("block").alias("tile"), "set", "hashes"
     )
-    both = left.unionByName(others)
+    # Dealt by tile: the joins above may leave all tiles of a cluster in one partition.
+    both = left.unionByName(others).repartition("root", "part", "tile")
     return found.where(F.col("b").isNotNull()).unionByName(both.groupBy("root", "part", "tile").applyInArrow(scan, fields))
