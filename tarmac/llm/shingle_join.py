@@ -42,6 +42,8 @@ PART_LEAST = 4
 MISS = 1e-15
 #: Members of a cluster in one block; a tile compares two blocks.
 BLOCK = 256
+#: Texts whose keys one task holds at a time.
+KEY_TEXTS = 2048
 #: Up to this many ids are broadcast to pick documents; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -207,9 +209,9 @@ def _meetings(docs: DataFrame, keys: Keys, width: int) -> DataFrame:
     """Pairs ``a``, ``b`` of nodes that connect all sets with a key in common."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for texts in (b.column(0).slice(i, KEY_TEXTS) for b in batches for i in range(0, len(b), KEY_TEXTS)):
             nodes, found = [], []
-            for s in shingles(batch.column(0), width):
+            for s in shingles(texts, width):
                 nodes.append(_node(_digest(s)))
                 found.append(keys.of(s))
             if not found:
