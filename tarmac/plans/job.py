@@ -67,6 +67,6 @@ def run_job(spark: SparkSession, settings: JobSettings, seed: int | None = None)
     if settings.metrics_path:
         write_metrics_text(run.metrics(), settings.metrics_path)
     if settings.predict_paths is not None:
-        new = read_flights_csv(spark, settings.predict_paths)
+        new = read_flights_csv(spark, settings.predict_paths, keyed=False)
         write_predictions_csv(run.score(new, settings.predict_paths), settings.predictions_path)
     return run

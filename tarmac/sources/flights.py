@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tarmac.schema import FLIGHT_COLUMN_NAMES, FLIGHT_SCHEMA, ROW_KEY
 from tarmac.sources.landed_lines import typed_flight_columns
+from tarmac.sources.line_numbers import BLOCK, PLACE, with_line_numbers
+from tarmac.sources.sinks import work_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -57,14 +59,20 @@ def read_flights_parquet(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     return df.select(*FLIGHT_COLUMN_NAMES, key.alias(ROW_KEY))
 
 
-def read_flights_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_flights_csv(spark: SparkSession, paths: str | Sequence[str], keyed: bool = True) -> DataFrame:
     """Flight CSV files with a header line, fields bound by position.
 
     The header is skipped in every file and its names are ignored. Short rows
     are padded with null and extra fields dropped. Unparseable fields become
     null; flags written 0/1 are read as booleans. ``NA`` stays text in string
-    columns. Each row is keyed by its file's path and field texts, which does not
-    depend on how the files are split into tasks.
+    columns.
+
+    Each row is keyed by its file's path and its number in the file, so equal rows
+    have keys of their own and keep them however the files are split into tasks. For
+    this the typed rows are stored once under the shared checkpoint folder; the many
+    scans of a training run then read that copy instead of parsing the text again.
+    With ``keyed`` false there is no ``_row_key`` and nothing is stored, which suits
+    rows that are only scored.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -77,8 +85,11 @@ def read_flights_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
         .csv(list(paths))
     )
     typed = typed_flight_columns({n: F.col(f"`{n}`") for n in FLIGHT_COLUMN_NAMES})
-    # A CSV row carries no position that survives file splitting, so the key
-    # hashes the file's path with the row's text fields. Identical rows of one
-    # file share a key and so land on the same side of a split.
-    key = F.xxhash64(_file_in_table(paths), *[F.col(f"`{n}`") for n in FLIGHT_COLUMN_NAMES])
-    return raw.select(*typed, key.alias(ROW_KEY))
+    if not keyed:
+        return raw.select(*typed)
+    place = [F.col("_metadata.file_block_start").alias(BLOCK), F.monotonically_increasing_id().alias(PLACE)]
+    rows = raw.select(*typed, _file_in_table(paths).alias("_file"), *place)
+    stored = work_dir(spark, "csv-flights")
+    rows.write.parquet(stored)
+    numbered = with_line_numbers(spark.read.schema(rows.schema).parquet(stored), "_file", "_number")
+    return numbered.select(*FLIGHT_COLUMN_NAMES, F.xxhash64("_file", "_number").alias(ROW_KEY))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.prepare import EmptyInputError, require_rows, scoring_input, training_rows, usable, with_clock
+from tarmac.schema import ROW_KEY
 from tarmac.sources.flights import read_flights_csv
 from tarmac.sources.landed_lines import field_count
 
@@ -55,6 +56,25 @@ def test_glob_reads_both_files_skipping_each_header(two_copies):
     assert two_copies.count() == 28
 
 
+def test_equal_rows_have_keys_that_do_not_depend_on_how_files_are_split(spark, scratch):
+    _write(os.path.join(scratch, "in"), "a.csv", [HEADER, *ROWS, *ROWS * 9])
+    _write(os.path.join(scratch, "in"), "b.csv", [HEADER, *ROWS[:1] * 40])
+    _write(os.path.join(scratch, "in"), "c.csv", [HEADER])
+
+    def keys(split_bytes):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            scan = spark.read.text(os.path.join(scratch, "in"))
+            rows = read_flights_csv(spark, os.path.join(scratch, "in"))
+            return scan.rdd.getNumPartitions(), sorted((r[ROW_KEY], r["FlightNum"]) for r in rows.collect())
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    (few, whole), (many, split) = keys("128m"), keys("700b")
+    assert many > 10 > few
+    assert whole == split and len({key for key, _ in whole}) == len(whole) == 180
+
+
 def test_filters(two_copies):
     scoring = [r[0] for r in usable(two_copies).select("FlightNum").collect()]
     training = [r[0] for r in training_rows(two_copies).select("FlightNum").collect()]

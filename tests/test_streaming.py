@@ -138,6 +138,20 @@ def test_counts_from_raw_csv_landing(spark, lines, scratch):
     got = streams.read_usable_counts_by_file(spark, out).drop("landed_at")
     assert _same(got, landed.usable_counts_by_file(lines))
 
+    # Files read by several tasks keep their line numbers.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000b")
+    try:
+        out, ckpt = os.path.join(scratch, "bad"), os.path.join(scratch, "bad-ckpt")
+        stream = streams.landing_text_stream(spark, root, "*/*/*.csv", 20)
+        streams.start_quarantine_bad_lines(stream, out, ckpt, available_now=True).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    place = ["file_name", "line_no"]
+    bad = streams.classify_lines(lines).where(F.col("reason").isNotNull()).select(*place, "line")
+    assert bad.count() > 0 and _same(streams.read_quarantine(spark, out).select(*place, "line"), bad)
+    clean = streams.classify_lines(lines).where(F.col("reason").isNull())
+    assert _same(streams.read_clean(spark, out).select(*place, "FlightNum"), landed.parse_landed_lines(clean).select(*place, "FlightNum"))
+
 
 def test_file_without_month_in_name_is_not_late(spark):
     df = spark.createDataFrame([("odd/name.csv",), ("landing/2008/07/x.csv",)], "file_name string").withColumn(
