@@ -82,7 +82,9 @@ MIN_COSINE = 0.5
 
 _WORDS = r"licen[cs]|copyright|permission|redistribut|warrant"
 _NOTICE = rf"(?i){_WORDS}"
-# From the start of every line that speaks of licences to the next line without a word. Full texts on short lines take up to 40.
+# A paragraph from its first line that speaks of licences to its end, the next line without a word.
+_PARAGRAPH = rf"(?im)^[^\n]*(?:{_WORDS})[^\n]*(?:\n[^\n]*[\p{{L}}\p{{N}}][^\n]*)*+"
+# A notice may also start further down in its paragraph: 41 lines from every line that speaks of licences.
 _PASSAGE = rf"(?im)^(?=([^\n]*(?:{_WORDS})[^\n]*(?:\n[^\n]*[\p{{L}}\p{{N}}][^\n]*){{0,40}}))"
 # Lines that put the file under some licence, unlike those that only mention one or name the owner.
 _STATED = (
@@ -114,9 +116,10 @@ def license_notices(files: DataFrame, known: DataFrame) -> DataFrame:
     nothing. Of equal cosines the first licence by name wins.
     """
     first_line = lambda passage: F.substring_index(passage, "\n", 1)
-    found = files.where(F.col("path").isNotNull() & F.col("text").rlike(_NOTICE)).select(
-        "path", F.regexp_extract_all("text", F.lit(_PASSAGE), F.lit(1)).alias("passages")
-    )
+    passages = F.array_distinct(F.concat(
+        F.regexp_extract_all("text", F.lit(_PARAGRAPH), F.lit(0)), F.regexp_extract_all("text", F.lit(_PASSAGE), F.lit(1))
+    ))
+    found = files.where(F.col("path").isNotNull() & F.col("text").rlike(_NOTICE)).select("path", passages.alias("passages"))
     lines = F.transform("passages", first_line)
     sentences = F.filter(F.flatten(F.transform(lines, lambda line: F.split(line, r"[.;]\s+"))), lambda s: s.rlike(_NOTICE))
     stated = F.exists("passages", lambda p: first_line(p).rlike(_STATED) & ~p.rlike(_REFERS)) | F.col("path").rlike(_FULL_TEXT_FILE)
