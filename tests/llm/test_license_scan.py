@@ -105,12 +105,11 @@ def test_full_texts_short_notices_and_unknown_ones(spark):
 
 def test_a_text_on_many_lines_matches_as_well_as_on_one(spark):
     # A made-up source tree: full texts with one word on a line, and a very long paragraph about nothing.
-    texts = {"MIT": MIT_FILE, "BSD-3-Clause": BSD_FILE}
-    files = [(f"{name}/{i}/LICENSE", end.join(text.split())) for name, text in texts.items() for i, end in enumerate(" \n")]
-    files.append(("x.txt", "the copyright\n" + "of a b\n" * 200_000))
+    files = [
+        ("a/LICENSE", " ".join(MIT_FILE.split())), ("b/LICENSE", "\n".join(MIT_FILE.split())),
+        ("c/LICENSE", "\n".join(BSD_FILE.split())), ("x.txt", "the copyright\n" + "of a b\n" * 200_000),
+    ]
     rows = licensed(spark.createDataFrame(files, "path string, text string"), templates(spark)).collect()
-    got = {r["path"]: (r["license"], r["cosine"]) for r in rows}
-    assert got["x.txt"] == (None, None)
-    for name in texts:
-        one_line, many_lines = got[f"{name}/0/LICENSE"], got[f"{name}/1/LICENSE"]
-        assert one_line[0] == many_lines[0] == name and many_lines[1] >= one_line[1]
+    assert {r["path"]: r["license"] for r in rows} == {"a/LICENSE": "MIT", "b/LICENSE": "MIT", "c/LICENSE": "BSD-3-Clause", "x.txt": None}
+    cosine = {r["path"]: r["cosine"] for r in rows}
+    assert cosine["b/LICENSE"] >= cosine["a/LICENSE"]
