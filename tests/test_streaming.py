@@ -74,9 +74,16 @@ def test_dedup_keeps_first_landed_copy(spark, lines, scratch):
     out = _run(spark, lines, start_and_merge, os.path.join(scratch, "b"), [1, 2])
     got = streams.read_dedup_resent_files(spark, out)
     assert _same(got, apart)
+    # All lines are merged, and the last merge wrote those of its own flight months only.
     table = os.path.join(out, "merged")
+    assert commits.last_step(spark, table) == commits.last_step(spark, out)
+    assert streams._merged_lines(spark, table).count() == got.count()
     last = F.col("batch_id") == commits.last_step(spark, table)
-    assert commits.read_committed(spark, table, "lines", "line string", last).count() == got.count()
+    rewritten = commits.read_committed(spark, table, "lines", "line string", last)
+    assert 0 < rewritten.count() < got.count()
+    month = F.substring_index("line", ",", 2).alias("month")
+    apart = got.select(month).join(rewritten.select(month).distinct(), "month", "left_anti").count()
+    assert apart == got.count() - rewritten.count()
     data = lines.where(F.col("line_no") > 1)
     assert got.count() == data.select("line").distinct().count()
     assert got.agg(F.sum("copies")).first()[0] == data.count()
