@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.plans import landed
 from tarmac.plans.resumable import kept_pipeline, read_scored_files, score_files_resumably
 from tarmac.plans.training import train_evaluate
+from tarmac.sources import landed_lines
 from tarmac.sources.flights import read_flights_parquet, read_table
 from tarmac.streaming import commits
 from tarmac.streaming import landed as streams
@@ -176,3 +177,31 @@ def test_stream_scoring_equals_batch_scoring(spark, sf001, lines, scratch):
     expected = streams.score_lines(lines, run.pipeline())
     assert got.count() == expected.count() == got.select("file_name", "line_no").distinct().count()
     assert _same(got, expected)
+
+
+def test_later_steps_compile_no_new_code(spark, scratch):
+    spark.range(8).write.parquet(os.path.join(scratch, "in"))
+    rows = spark.read.parquet(os.path.join(scratch, "in")).where("id > 2")
+    compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    counts = []
+    for step in range(4):
+        commits.commit_outputs(spark, os.path.join(scratch, "out"), step, {"t": rows})
+        counts.append(compiled.getCount())
+    assert counts[1:] == [counts[1]] * 3
+    assert commits.read_committed(spark, os.path.join(scratch, "out"), "t", "id bigint").count() == 20
+
+
+def _typed_by_each_step(monkeypatch, start, lines):
+    """How many flight columns each call of a job's step builds."""
+    built, build = [], landed_lines.typed_flight_columns
+    monkeypatch.setattr(landed_lines, "typed_flight_columns", lambda texts: built.append(len(texts)) or build(texts))
+    step = start()
+    built.clear()
+    for _ in range(2):
+        for frame in step(lines).pop("_cached", []):
+            frame.unpersist()
+    return built
+
+
+def test_monthly_steps_build_no_columns(monkeypatch, lines):
+    assert _typed_by_each_step(monkeypatch, lambda: streams._monthly_partials(35), lines) == []
