@@ -205,3 +205,7 @@ def _typed_by_each_step(monkeypatch, start, lines):
 
 def test_monthly_steps_build_no_columns(monkeypatch, lines):
     assert _typed_by_each_step(monkeypatch, lambda: streams._monthly_partials(35), lines) == []
+
+
+def test_count_steps_build_the_five_columns_they_use(monkeypatch, lines):
+    assert _typed_by_each_step(monkeypatch, lambda: streams._file_counts, lines) == [5, 5]
