@@ -209,3 +209,7 @@ def test_monthly_steps_build_no_columns(monkeypatch, lines):
 
 def test_count_steps_build_the_five_columns_they_use(monkeypatch, lines):
     assert _typed_by_each_step(monkeypatch, lambda: streams._file_counts, lines) == [5, 5]
+
+
+def test_quarantine_steps_build_no_columns(monkeypatch, lines):
+    assert _typed_by_each_step(monkeypatch, streams._quarantine, lines) == []
