@@ -38,6 +38,7 @@ from tarmac.operators.models import (
     BOOSTED_TREES,
     DECISION_TREE,
     LINEAR,
+    NORMAL_EQUATION_SLOTS,
     RANDOM_FOREST,
     ModelFamily,
     param_text,
@@ -57,8 +58,6 @@ from tarmac.operators.prepare import (
 from tarmac.plans.training import TrainingRun, fit_features
 from tarmac.schema import DEFAULT_SEED, LABEL, MODELLING_COLUMNS, PREDICTION, ROW_KEY
 
-#: Features up to which the normal equations can be solved.
-NORMAL_EQUATION_SLOTS = 4096
 FIT_OUTPUT = ("DepTime", "Origin", "DepDelay", "TaxiOut", LABEL)
 
 
