@@ -31,7 +31,7 @@ from tarmac.operators.features import (
     scale_factor_table,
     scale_stddevs,
 )
-from tarmac.operators.layout import keyed_partitions
+from tarmac.operators.layout import keyed_partitions, partitions_for
 from tarmac.operators.least_squares import grouped_least_squares
 from tarmac.operators.metrics import error_summary
 from tarmac.operators.models import (
@@ -145,7 +145,9 @@ def family_features(flights: DataFrame, family: ModelFamily) -> DataFrame:
     """Training rows with the family's feature vector as ``array<double>``."""
     rows = family_rows(flights, family)
     _, model = fit_features(rows, family)
-    return model.transform(rows).select(*FIT_OUTPUT, features_array().alias("features"))
+    # The vectors are up to hundreds of times wider than the rows, so a task gets a set number of rows, not of bytes.
+    spread = rows.repartition(partitions_for(rows.count()), ROW_KEY)
+    return model.transform(spread).select(*FIT_OUTPUT, features_array().alias("features"))
 
 
 def features_linear(flights: DataFrame) -> DataFrame:
