@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators.features import linear_pipeline
+from tarmac.operators.features import linear_features, linear_pipeline, origin_labels, scale_stddevs
 from tarmac.operators.models import LINEAR
-from tarmac.operators.moments import WEIGHT, equivalent_points
+from tarmac.operators.moments import WEIGHT, equivalent_points, group_moments, joint_deviations
 from tarmac.operators.tuning import cross_validate
 from tarmac.plans import training
 
@@ -57,3 +57,30 @@ def test_tuned_rows_do_not_grow_with_the_flights(spark, monkeypatch):
     # Five origins in three folds, two points for each of four columns.
     assert seen == [5 * 3 * 8]
     assert run.train_rows + run.validation_rows == 3000
+
+
+def test_features_follow_from_the_moments(spark):
+    rows = _flights(spark, 700).where("Origin != 'A3' OR fold = 0").cache()
+    want = linear_pipeline().fit(rows)
+    groups = group_moments(rows, ["fold", "Origin"], INPUTS).collect()
+    got = linear_features(spark, {r["Origin"]: r["count"] for r in rows.groupBy("Origin").count().collect()}, joint_deviations(groups))
+    assert origin_labels(got) == origin_labels(want)
+    assert scale_stddevs(got) == pytest.approx(scale_stddevs(want), rel=1e-12)
+    new = rows.limit(20).withColumn("Origin", F.when(F.col("_row_key") == 3, "new").otherwise(F.col("Origin")))
+    vectors = lambda model: [r[0].toArray().tolist() for r in model.transform(new).orderBy("_row_key").select("features").collect()]
+    for a, b in zip(vectors(got), vectors(want), strict=True):
+        assert a == pytest.approx(b, rel=1e-12)
+
+
+def test_linear_training_reads_the_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    flights = _flights(spark, 500).drop("fold")
+    run = training.train_evaluate(flights.mapInArrow(counted, flights.schema))
+    run.release()
+    assert reads.value == 500 and run.train_rows + run.validation_rows == 500
